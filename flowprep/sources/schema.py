@@ -59,7 +59,7 @@ class DeclaredColumn:
     max_length: int | None = None
 
 
-def _parse_integer(c: Column) -> Column:
+def parse_integer(c: Column) -> Column:
     """Trimmed text read as a 64-bit decimal integer (leading zeros allowed), else NULL."""
     t = F.trim(c)
     return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
@@ -79,7 +79,7 @@ def conform_schema(df: DataFrame, columns: Sequence[DeclaredColumn], typed_suffi
         target = spark_type(col.type)
         blank = c.isNull() | (F.trim(c.cast("string")) == F.lit(""))
         if target in ("tinyint", "smallint", "int", "bigint"):
-            value = _parse_integer(c.cast("string")).try_cast(target)
+            value = parse_integer(c.cast("string")).try_cast(target)
         elif target == "string":
             value = c.cast("string")
         else:
