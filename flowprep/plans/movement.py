@@ -48,7 +48,8 @@ def read_csv_inferred(spark: SparkSession, csv_path: str) -> DataFrame:
 def export_csv(df: DataFrame, path: str) -> None:
     """Headered CSV export: quoted where needed, NULL as an empty field, ISO dates."""
     (df.write.mode("errorifexists").option("header", True).option("escape", '"').option("nullValue", "")
-     .option("emptyValue", '""').option("dateFormat", "yyyy-MM-dd").csv(path))
+     .option("emptyValue", '""').option("dateFormat", "yyyy-MM-dd")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def export_json(df: DataFrame, path: str) -> None:

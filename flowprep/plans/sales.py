@@ -307,3 +307,180 @@ def reconcile_order_counts(spark: SparkSession, data_dir: str, tolerance: float
            .groupBy(F.trunc(utc_date("order_date"), "month").alias("month"))
            .agg(F.count_distinct("order_id").alias("n")))
     return reconcile_counts(src, tgt, ["month"], "n", tolerance)
+
+
+# --- reference SQL (DuckDB, tables registered as views by name) ------------------------
+
+CUSTOMER_ORDERS_JOINED_SQL = """
+SELECT c.customer_id, c.first_name, c.last_name, c.email, c.region,
+       o.order_id, o.order_date, o.total_amount, o.product_category
+FROM crm_customers c LEFT JOIN erp_orders o ON o.customer_id = c.customer_id
+"""
+
+REGIONAL_SALES_SUMMARY_SQL = f"""
+WITH j AS ({CUSTOMER_ORDERS_JOINED_SQL})
+SELECT region, product_category, SUM(total_amount) AS total_revenue,
+       CAST(AVG(total_amount) AS DOUBLE) AS avg_order_value, COUNT(order_id) AS order_count,
+       MAX(total_amount) AS max_order, MIN(total_amount) AS min_order
+FROM j GROUP BY region, product_category
+"""
+
+REGIONAL_SALES_PIVOT_SQL = f"""
+WITH s AS ({REGIONAL_SALES_SUMMARY_SQL})
+SELECT region,
+       SUM(total_revenue) FILTER (WHERE product_category = 'Electronics') AS "Electronics",
+       SUM(total_revenue) FILTER (WHERE product_category = 'Clothing') AS "Clothing",
+       SUM(total_revenue) FILTER (WHERE product_category = 'Food') AS "Food",
+       SUM(total_revenue) FILTER (WHERE product_category = 'Home') AS "Home"
+FROM s GROUP BY region
+"""
+
+_C360_BASE_SQL = """
+WITH o AS (
+    SELECT customer_id, COUNT(*) AS n, SUM(total_amount) AS rev,
+           string_agg(DISTINCT product_category, ', ' ORDER BY product_category) AS cats
+    FROM erp_orders WHERE order_date >= DATE '2026-01-01' AND customer_id IS NOT NULL GROUP BY customer_id),
+s AS (
+    SELECT user_id, COUNT(*) AS n FROM web_sessions
+    WHERE session_date >= DATE '2026-10-01' AND user_id IS NOT NULL GROUP BY user_id)
+SELECT c.customer_id, c.first_name || ' ' || c.last_name AS full_name,
+       COALESCE(c.email, 'unknown@company.com') AS email, COALESCE(c.phone, 'N/A') AS phone,
+       CASE c.status WHEN 'A' THEN 'Active' WHEN 'I' THEN 'Inactive' WHEN 'S' THEN 'Suspended' ELSE 'Unknown' END
+           AS status_label,
+       strftime(c.created_date, '%Y-%m-%d') AS created_date_str,
+       CAST(timezone('UTC', c.last_login) AS DATE) AS last_login_date,
+       DATE '2027-01-01' AS snapshot_date,
+       COALESCE(o.n, 0) AS total_orders, CAST(COALESCE(o.rev, 0) AS DECIMAL(22,2)) AS lifetime_revenue,
+       COALESCE(s.n, 0) AS web_sessions, o.cats AS product_categories, c.region, c.created_date
+FROM crm_customers c LEFT JOIN o ON o.customer_id = c.customer_id LEFT JOIN s ON s.user_id = c.customer_id
+WHERE c.status IS NOT NULL AND c.status <> 'D'
+"""
+
+_C360_RANKED_SQL = f"""
+SELECT *, CAST(row_number() OVER (PARTITION BY region ORDER BY lifetime_revenue DESC, customer_id) AS INT)
+          AS region_rank
+FROM ({_C360_BASE_SQL})
+"""
+
+CUSTOMER_360_SQL = f"""
+SELECT customer_id, full_name, email, phone, status_label, created_date_str, last_login_date, snapshot_date,
+       total_orders, lifetime_revenue, web_sessions, product_categories, region_rank
+FROM ({_C360_RANKED_SQL})
+"""
+
+HIGH_VALUE_CUSTOMERS_SQL = f"""
+SELECT * FROM ({CUSTOMER_360_SQL})
+WHERE status_label = 'Active' AND total_orders >= 5 AND lifetime_revenue > 1000
+"""
+
+RANKED_CUSTOMERS_SQL = f"""
+SELECT customer_id, region, full_name, email, phone, status_label, created_date_str, last_login_date,
+       snapshot_date, total_orders, lifetime_revenue, web_sessions, product_categories, region_rank,
+       CAST(rank() OVER (PARTITION BY region ORDER BY lifetime_revenue) AS INT) AS revenue_rank
+FROM ({_C360_RANKED_SQL})
+"""
+
+CUSTOMER_FEATURES_SQL = f"""
+WITH v AS ({_C360_RANKED_SQL}),
+b AS (
+    SELECT customer_id, full_name, email, total_orders, lifetime_revenue,
+           CAST(date_diff('day', created_date, DATE '2027-01-01') AS INT) AS account_age_days
+    FROM v),
+e AS (SELECT quantile_cont(account_age_days, [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]) AS q
+      FROM b WHERE account_age_days IS NOT NULL),
+r AS (
+    SELECT b.*,
+           row_number() OVER (ORDER BY total_orders, customer_id) AS rf,
+           row_number() OVER (ORDER BY lifetime_revenue, customer_id) AS rm,
+           COUNT(*) OVER () AS n
+    FROM b),
+s AS (
+    SELECT r.*,
+           CASE WHEN total_orders > 0 THEN CAST(lifetime_revenue AS DOUBLE) / total_orders END AS avg_order_value,
+           CASE WHEN account_age_days <> 0 THEN total_orders / (account_age_days / 30.0) END AS orders_per_month,
+           CASE WHEN account_age_days IS NULL THEN NULL
+                WHEN account_age_days <= e.q[2] THEN 5 WHEN account_age_days <= e.q[3] THEN 4
+                WHEN account_age_days <= e.q[4] THEN 3 WHEN account_age_days <= e.q[5] THEN 2 ELSE 1 END
+               AS recency_score,
+           CASE WHEN n <= 1 THEN 1 ELSE greatest(1, CAST(ceil(5 * (rf - 1) / (n - 1)) AS INT)) END AS frequency_score,
+           CASE WHEN n <= 1 THEN 1 ELSE greatest(1, CAST(ceil(5 * (rm - 1) / (n - 1)) AS INT)) END AS monetary_score
+    FROM r, e)
+SELECT customer_id, full_name, email, total_orders, lifetime_revenue, account_age_days, avg_order_value,
+       orders_per_month, CAST(recency_score AS INT) AS recency_score, CAST(frequency_score AS INT) AS frequency_score,
+       CAST(monetary_score AS INT) AS monetary_score,
+       CAST(recency_score + frequency_score + monetary_score AS INT) AS rfm_score,
+       CASE WHEN recency_score + frequency_score + monetary_score >= 12 THEN 'Champion'
+            WHEN recency_score + frequency_score + monetary_score >= 9 THEN 'Loyal'
+            WHEN recency_score + frequency_score + monetary_score >= 6 THEN 'Potential'
+            WHEN recency_score + frequency_score + monetary_score >= 3 THEN 'At Risk'
+            ELSE 'Hibernating' END AS segment
+FROM s
+"""
+
+LISTAGG_CATEGORIES_SQL = """
+SELECT customer_id, string_agg(product_category, ', ' ORDER BY product_category) AS categories,
+       COUNT(*) AS order_count
+FROM erp_orders GROUP BY customer_id
+"""
+
+ORDER_DATE_PARTS_SQL = """
+SELECT order_id, CAST(year(order_date) AS INT) AS order_year, CAST(month(order_date) AS INT) AS order_month,
+       CAST(quarter(order_date) AS INT) AS order_quarter, CAST(dayofweek(order_date) AS INT) AS day_of_week,
+       CAST(date_trunc('month', order_date) AS DATE) AS month_start,
+       CAST(ship_date - order_date AS INT) AS ship_lag_days,
+       CAST(order_date + INTERVAL 1 MONTH AS DATE) AS due_date
+FROM erp_orders
+"""
+
+PIVOT_DISCOVER_PAYMENTS_SQL = """
+SELECT warehouse_id,
+       COUNT(*) FILTER (WHERE payment_method = 'BANK_TRANSFER') AS "BANK_TRANSFER",
+       COUNT(*) FILTER (WHERE payment_method = 'CARD') AS "CARD",
+       COUNT(*) FILTER (WHERE payment_method = 'CASH') AS "CASH",
+       COUNT(*) FILTER (WHERE payment_method = 'GIFT_CARD') AS "GIFT_CARD",
+       COUNT(*) FILTER (WHERE payment_method = 'INVOICE') AS "INVOICE",
+       COUNT(*) FILTER (WHERE payment_method = 'PAYPAL') AS "PAYPAL"
+FROM erp_orders WHERE payment_method IS NOT NULL GROUP BY warehouse_id
+"""
+
+TOP_ORDERS_LATERAL_SQL = """
+SELECT c.customer_id, t.order_id, t.total_amount, CAST(t.rank AS INT) AS rank
+FROM crm_customers c, LATERAL (
+    SELECT o.order_id, o.total_amount,
+           row_number() OVER (ORDER BY o.total_amount DESC NULLS LAST, o.order_id) AS rank
+    FROM erp_orders o WHERE o.customer_id = c.customer_id
+    ORDER BY o.total_amount DESC NULLS LAST, o.order_id LIMIT 3) t
+"""
+
+SORT_ORDERS_SQL = """
+SELECT order_id, order_date, total_amount,
+       row_number() OVER (ORDER BY order_date DESC, total_amount ASC NULLS LAST, order_id) AS pos
+FROM erp_orders
+"""
+
+TOPN_ORDERS_SQL = "SELECT * FROM erp_orders ORDER BY total_amount DESC NULLS LAST, order_id LIMIT 10"
+
+LIMIT_OFFSET_PAGE_SQL = "SELECT * FROM erp_orders ORDER BY order_id LIMIT 50 OFFSET 100"
+
+FILTER_ORDERS_SQL = """
+SELECT * FROM erp_orders
+WHERE payment_method = 'CARD' AND total_amount >= 250.5 AND product_category NOT LIKE '%ood%'
+"""
+
+SAMPLE_ORDERS_SQL = """
+SELECT * FROM erp_orders
+WHERE CAST(('0x' || substr(md5(CAST(order_id AS VARCHAR) || ':7'), 1, 8)) AS BIGINT) / 4294967296.0 < 0.1
+"""
+
+RECONCILE_ORDER_COUNTS_SQL = """
+WITH s AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, COUNT(*) AS n
+           FROM erp_orders GROUP BY 1),
+t AS (SELECT CAST(date_trunc('month', timezone('UTC', order_date)) AS DATE) AS month,
+             COUNT(DISTINCT order_id) AS n
+      FROM order_items WHERE order_id IS NOT NULL GROUP BY 1)
+SELECT COALESCE(s.month, t.month) AS month, s.n AS source_count, t.n AS target_count, t.n - s.n AS diff,
+       CASE WHEN s.n IS NOT NULL AND t.n IS NOT NULL AND s.n = t.n THEN 'info'
+            WHEN s.n IS NOT NULL AND t.n IS NOT NULL AND s.n > 0 AND abs(t.n - s.n) / s.n <= 0.02 THEN 'warning'
+            ELSE 'error' END AS status
+FROM s FULL OUTER JOIN t ON s.month = t.month
+"""

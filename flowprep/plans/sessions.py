@@ -50,16 +50,18 @@ def latest_session_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_versions(_sessions(spark, data_dir))
 
 
-SESSION_ROUTES = [
-    ("bot", F.col("device_type") == "bot"),
-    ("anonymous", F.col("user_id").isNull()),
-    ("converted", F.col("is_converted")),
-]
+def session_routes() -> list:
+    """Routes in order: bots, anonymous sessions, converted sessions."""
+    return [
+        ("bot", F.col("device_type") == "bot"),
+        ("anonymous", F.col("user_id").isNull()),
+        ("converted", F.col("is_converted")),
+    ]
 
 
 def split_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Route every session to the first matching output and write one output per route."""
-    routed = recipes.split_rows(_sessions(spark, data_dir), SESSION_ROUTES, "other")
+    routed = recipes.split_rows(_sessions(spark, data_dir), session_routes(), "other")
     path = new_run_dir(spark, "session_routes", out_dir)
     back = io.write_partitioned(routed, path, ["route"])
     return back.select(*SESSION_COLUMNS, "route")
