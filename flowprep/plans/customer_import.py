@@ -174,3 +174,127 @@ def prepare_remove_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import rows without status 'DELETED' (NULL status kept)."""
     return prepare(_import(spark, data_dir),
                    [{"type": "remove_rows", "column": "status", "operator": "=", "value": "DELETED"}])
+
+
+# --- reference SQL (DuckDB, tables registered as views by name) ------------------------
+
+_KEYED_IMPORT_SQL = """
+WITH k AS (
+    SELECT DISTINCT *, TRY_CAST(trim(internal_id) AS BIGINT) AS cid FROM raw_customer_import
+    WHERE regexp_full_match(trim(internal_id), '[+-]?[0-9]+')),
+l AS (SELECT * FROM k WHERE cid IS NOT NULL
+      AND imported_at = (SELECT MAX(k2.imported_at) FROM k k2 WHERE k2.cid = k.cid))
+"""
+
+CLEAN_CUSTOMER_IMPORT_SQL = """
+SELECT cust_nm AS customer_name, lower(eml_addr) AS email_address, upper(country_code) AS country_code,
+       COALESCE(phone_number, 'N/A') AS phone_number, replace(address_line_1, '  ', ' ') AS address_line_1,
+       substr(zip_code, 1, 10) AS zip_code, first_name, last_name, status,
+       string_split(full_address, ',') AS full_address, imported_at, first_name || ' ' || last_name AS full_name
+FROM raw_customer_import WHERE status <> 'DELETED'
+"""
+
+CONFORM_IMPORT_LOAD_SQL = """
+WITH t AS (SELECT *, trim(internal_id) AS tid FROM raw_customer_import)
+SELECT internal_id, cust_nm, eml_addr, country_code, phone_number, address_line_1, zip_code, first_name,
+       last_name, status, full_address, imported_at,
+       CASE WHEN regexp_full_match(tid, '[+-]?[0-9]+') THEN TRY_CAST(tid AS BIGINT) END AS customer_id,
+       list_sort(list_filter([
+           CASE WHEN internal_id IS NULL OR tid = '' THEN 'not_null:internal_id' END,
+           CASE WHEN NOT (internal_id IS NULL OR tid = '') AND NOT COALESCE(
+               regexp_full_match(tid, '[+-]?[0-9]+') AND TRY_CAST(tid AS BIGINT) IS NOT NULL, false)
+                THEN 'type:internal_id' END,
+           CASE WHEN length(cust_nm) > 100 THEN 'length:cust_nm' END,
+           CASE WHEN length(eml_addr) > 255 THEN 'length:eml_addr' END,
+           CASE WHEN length(country_code) > 3 THEN 'length:country_code' END,
+           CASE WHEN length(phone_number) > 20 THEN 'length:phone_number' END,
+           CASE WHEN length(zip_code) > 10 THEN 'length:zip_code' END], lambda x: x IS NOT NULL)) AS violations
+FROM t
+"""
+
+MERGE_UPSERT_CUSTOMERS_SQL = _KEYED_IMPORT_SQL + """
+SELECT COALESCE(c.customer_id, l.cid) AS customer_id, c.first_name, c.last_name,
+       CASE WHEN l.cid IS NOT NULL THEN l.eml_addr ELSE c.email END AS email,
+       CASE WHEN l.cid IS NOT NULL THEN l.phone_number ELSE c.phone END AS phone,
+       c.status, c.region,
+       CASE WHEN l.cid IS NOT NULL THEN l.country_code ELSE c.country_code END AS country_code,
+       c.created_date, c.last_login, c.credit_limit, c.is_vip, c.loyalty_points
+FROM crm_customers c FULL OUTER JOIN l ON c.customer_id = l.cid
+"""
+
+INSERT_ON_CONFLICT_CUSTOMERS_SQL = _KEYED_IMPORT_SQL + """
+SELECT * FROM crm_customers
+UNION ALL
+SELECT l.cid, NULL, NULL, l.eml_addr, l.phone_number, NULL, NULL, l.country_code, NULL, NULL, NULL, NULL, NULL
+FROM l WHERE l.cid NOT IN (SELECT customer_id FROM crm_customers)
+"""
+
+RETURNING_ROWS_UPDATE_SQL = _KEYED_IMPORT_SQL + """
+SELECT l.cid AS customer_id, l.eml_addr AS email, l.phone_number AS phone, l.country_code
+FROM l JOIN crm_customers c ON c.customer_id = l.cid
+"""
+
+VSTACK_CONTACTS_SQL = """
+SELECT CAST(customer_id AS VARCHAR) AS customer_id, first_name, last_name, email FROM crm_customers
+UNION ALL
+SELECT internal_id, first_name, last_name, eml_addr FROM raw_customer_import
+"""
+
+SURROGATE_KEYS_SQL = """
+SELECT *, (SELECT MAX(customer_id) FROM crm_customers) + row_number() OVER (
+    ORDER BY imported_at NULLS FIRST, internal_id NULLS FIRST, cust_nm NULLS FIRST, eml_addr NULLS FIRST,
+             country_code NULLS FIRST, phone_number NULLS FIRST, address_line_1 NULLS FIRST, zip_code NULLS FIRST,
+             first_name NULLS FIRST, last_name NULLS FIRST, status NULLS FIRST, full_address NULLS FIRST) AS new_id
+FROM raw_customer_import WHERE internal_id IS NULL OR trim(internal_id) = ''
+"""
+
+CUSTOMER_RECORD_OVERLAP_SQL = r"""
+WITH c AS (SELECT DISTINCT customer_id, lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS e FROM crm_customers),
+i AS (SELECT DISTINCT internal_id, lower(regexp_replace(eml_addr, '^\s+|\s+$', '', 'g')) AS e
+      FROM raw_customer_import)
+SELECT c.customer_id, i.internal_id, c.e AS email_norm FROM c JOIN i ON c.e = i.e WHERE c.e <> ''
+"""
+
+IMPORT_DIFF_SQL = """
+WITH k AS (SELECT *, TRY_CAST(trim(internal_id) AS BIGINT) AS customer_id FROM raw_customer_import
+           WHERE regexp_full_match(trim(internal_id), '[+-]?[0-9]+')),
+t AS (SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY imported_at DESC NULLS LAST,
+        internal_id NULLS FIRST, cust_nm NULLS FIRST, eml_addr NULLS FIRST, country_code NULLS FIRST,
+        phone_number NULLS FIRST, address_line_1 NULLS FIRST, zip_code NULLS FIRST, first_name NULLS FIRST,
+        last_name NULLS FIRST, status NULLS FIRST, full_address NULLS FIRST) AS rn
+    FROM k WHERE customer_id IS NOT NULL) WHERE rn = 1),
+j AS (
+    SELECT COALESCE(s.customer_id, t.customer_id) AS customer_id, s.customer_id IS NOT NULL AS in_s,
+           t.customer_id IS NOT NULL AS in_t,
+           list_sort(list_filter([
+               CASE WHEN s.email IS DISTINCT FROM t.eml_addr THEN 'email' END,
+               CASE WHEN s.phone IS DISTINCT FROM t.phone_number THEN 'phone' END,
+               CASE WHEN s.country_code IS DISTINCT FROM t.country_code THEN 'country_code' END],
+               lambda x: x IS NOT NULL)) AS ch
+    FROM crm_customers s FULL OUTER JOIN t ON s.customer_id = t.customer_id)
+SELECT customer_id, CASE WHEN NOT in_t THEN 'missing' WHEN NOT in_s THEN 'extra' ELSE 'changed' END AS diff,
+       CASE WHEN in_s AND in_t THEN ch ELSE []::VARCHAR[] END AS changed_columns
+FROM j WHERE NOT in_s OR NOT in_t OR len(ch) > 0
+"""
+
+PREPARE_REMOVE_EMPTY_SQL = """
+SELECT * FROM raw_customer_import
+WHERE eml_addr IS NOT NULL AND eml_addr <> '' AND phone_number IS NOT NULL AND phone_number <> ''
+"""
+
+PREPARE_REMOVE_ROWS_SQL = "SELECT * FROM raw_customer_import WHERE NOT COALESCE(status = 'DELETED', false)"
+
+REFERENCE_SQL = {
+    "clean_customer_import": (clean_customer_import, CLEAN_CUSTOMER_IMPORT_SQL),
+    "conform_import_load": (conform_import_load, CONFORM_IMPORT_LOAD_SQL),
+    "merge_upsert_customers": (merge_upsert_customers, MERGE_UPSERT_CUSTOMERS_SQL),
+    "insert_on_conflict_customers": (insert_on_conflict_customers, INSERT_ON_CONFLICT_CUSTOMERS_SQL),
+    "returning_rows_update": (returning_rows_update, RETURNING_ROWS_UPDATE_SQL),
+    "vstack_contacts": (vstack_contacts, VSTACK_CONTACTS_SQL),
+    "surrogate_keys_new_customers": (surrogate_keys_new_customers, SURROGATE_KEYS_SQL),
+    "customer_record_overlap": (customer_record_overlap, CUSTOMER_RECORD_OVERLAP_SQL),
+    "diff_rows": (import_diff, IMPORT_DIFF_SQL),
+    "prepare_remove_empty": (prepare_remove_empty, PREPARE_REMOVE_EMPTY_SQL),
+    "prepare_remove_rows": (prepare_remove_rows, PREPARE_REMOVE_ROWS_SQL),
+}

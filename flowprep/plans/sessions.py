@@ -128,3 +128,60 @@ def migrate_sessions_keyed(spark: SparkSession, data_dir: str, out_dir: str | No
     migrate_sessions_upsert(source, target)
     migrate_sessions_upsert(source, target)
     return read_migrated_sessions(spark, target, keyed=True)
+
+
+# --- reference SQL (DuckDB, tables registered as views by name) ------------------------
+
+USER_ACTIVITY_STREAKS_SQL = """
+WITH d AS (SELECT DISTINCT user_id, session_date FROM web_sessions WHERE user_id IS NOT NULL),
+i AS (SELECT user_id, session_date,
+             session_date - CAST(row_number() OVER (PARTITION BY user_id ORDER BY session_date) AS INT) AS g
+      FROM d),
+r AS (SELECT user_id, g, COUNT(*) AS len, MIN(session_date) AS start FROM i GROUP BY user_id, g),
+b AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY len DESC, start) AS k,
+             SUM(len) OVER (PARTITION BY user_id) AS days
+      FROM r)
+SELECT user_id, CAST(days AS INT) AS active_days, CAST(len AS INT) AS longest_streak, start AS streak_start
+FROM b WHERE k = 1
+"""
+
+DISTINCT_SESSIONS_SQL = "SELECT DISTINCT * FROM web_sessions"
+
+LATEST_SESSION_VERSION_SQL = """
+SELECT session_id, user_id, session_date, page_views, duration_seconds, device_type, browser, referrer_url,
+       is_converted, loaded_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY loaded_at DESC, user_id NULLS FIRST,
+        session_date NULLS FIRST, page_views NULLS FIRST, duration_seconds NULLS FIRST, device_type NULLS FIRST,
+        browser NULLS FIRST, referrer_url NULLS FIRST, is_converted NULLS FIRST) AS rn
+    FROM web_sessions) WHERE rn = 1
+"""
+
+SPLIT_ROWS_SQL = """
+SELECT *, CASE WHEN device_type = 'bot' THEN 'bot' WHEN user_id IS NULL THEN 'anonymous'
+               WHEN is_converted THEN 'converted' ELSE 'other' END AS route
+FROM web_sessions
+"""
+
+ROWNUM_GLOBAL_SQL = """
+SELECT *, row_number() OVER (ORDER BY loaded_at NULLS FIRST, session_id NULLS FIRST, user_id NULLS FIRST,
+    session_date NULLS FIRST, page_views NULLS FIRST, duration_seconds NULLS FIRST, device_type NULLS FIRST,
+    browser NULLS FIRST, referrer_url NULLS FIRST, is_converted NULLS FIRST) AS rn
+FROM web_sessions
+"""
+
+SESSIONS_SINCE_MARK_SQL = "SELECT * FROM web_sessions WHERE loaded_at > TIMESTAMPTZ '2026-12-01 00:00:00+00'"
+
+ALL_SESSIONS_SQL = "SELECT * FROM web_sessions"
+
+REFERENCE_SQL = {
+    "user_activity_streaks": (user_activity_streaks, USER_ACTIVITY_STREAKS_SQL),
+    "distinct_sessions": (distinct_sessions, DISTINCT_SESSIONS_SQL),
+    "latest_session_version": (latest_session_version, LATEST_SESSION_VERSION_SQL),
+    "split_rows": (split_rows, SPLIT_ROWS_SQL),
+    "rownum_global": (rownum_global, ROWNUM_GLOBAL_SQL),
+    "sessions_since_mark": (sessions_since_mark, SESSIONS_SINCE_MARK_SQL),
+    "write_csv_roundtrip": (write_csv_roundtrip, ALL_SESSIONS_SQL),
+    "write_sessions_partitioned": (write_sessions_partitioned, ALL_SESSIONS_SQL),
+    "migrate_sessions_incremental": (migrate_sessions_incremental, ALL_SESSIONS_SQL),
+    "migrate_sessions_keyed": (migrate_sessions_keyed, LATEST_SESSION_VERSION_SQL),
+}
