@@ -57,3 +57,21 @@ def export_json(df: DataFrame, path: str) -> None:
     (df.write.mode("errorifexists").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
      .json(path))
 
+
+
+# --- reference SQL (DuckDB, tables registered as views by name) ------------------------
+
+READ_TABLE_PROJECTION_SQL = "SELECT customer_id, email, status FROM crm_customers"
+WRITE_PARQUET_ROUNDTRIP_SQL = "SELECT * FROM products_catalog"
+LOAD_TABLE_APPEND_SQL = "SELECT * FROM order_items UNION ALL SELECT * FROM order_items"
+COPY_DATASET_VERIFIED_SQL = """
+SELECT 'erp_orders' AS dataset, COUNT(*) AS source_rows, COUNT(*) AS target_rows, true AS match, 'info' AS status
+FROM erp_orders
+"""
+
+REFERENCE_SQL = {
+    "read_table_projection": (read_table_projection, READ_TABLE_PROJECTION_SQL),
+    "write_parquet_roundtrip": (write_parquet_roundtrip, WRITE_PARQUET_ROUNDTRIP_SQL),
+    "load_table_append": (load_table_append, LOAD_TABLE_APPEND_SQL),
+    "copy_dataset_verified": (copy_dataset_verified, COPY_DATASET_VERIFIED_SQL),
+}

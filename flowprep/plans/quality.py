@@ -97,3 +97,51 @@ def migration_validation_report(spark: SparkSession, data_dir: str, out_dir: str
         F.count_if(F.col("severity").isin("error", "critical")).alias("errors"),
     )
     return per_asset
+
+
+# --- reference SQL (DuckDB, tables registered as views by name) ------------------------
+
+DANGLING_REFERENCES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{child}.{col}' AS relation, {col} AS value, COUNT(*) AS rows FROM {child}
+    WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {key} FROM {parent} WHERE {key} IS NOT NULL)
+    GROUP BY {col}"""
+    for child, col, parent, key in RELATIONSHIPS)
+
+KEY_VIOLATIONS_SQL = """
+SELECT 'duplicate_key' AS kind, order_id, line_number, NULL AS column_name, COUNT(*) AS row_count
+FROM order_items WHERE order_id IS NOT NULL AND line_number IS NOT NULL
+GROUP BY order_id, line_number HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'missing_required', NULL, NULL, c, n FROM (
+    SELECT 'order_id' AS c, COUNT(*) FILTER (WHERE order_id IS NULL) AS n FROM order_items
+    UNION ALL SELECT 'product_id', COUNT(*) FILTER (WHERE product_id IS NULL) FROM order_items
+    UNION ALL SELECT 'quantity', COUNT(*) FILTER (WHERE quantity IS NULL) FROM order_items
+    UNION ALL SELECT 'unit_price', COUNT(*) FILTER (WHERE unit_price IS NULL) FROM order_items) WHERE n > 0
+"""
+
+ORG_CHART_HIERARCHY_SQL = """
+WITH RECURSIVE w(employee_id, depth, names, sortkey, top) AS (
+    SELECT employee_id, 1, [last_name], [struct_pack(n := last_name, i := employee_id)], last_name
+    FROM hr_employees WHERE manager_id IS NULL
+    UNION ALL
+    SELECT e.employee_id, w.depth + 1, list_append(w.names, e.last_name),
+           list_append(w.sortkey, struct_pack(n := e.last_name, i := e.employee_id)), w.top
+    FROM w JOIN hr_employees e ON e.manager_id = w.employee_id
+    WHERE w.depth < (SELECT COUNT(*) FROM hr_employees))
+SELECT e.employee_id, e.first_name || ' ' || e.last_name AS employee_name, e.manager_id,
+       CAST(w.depth AS INT) AS depth, '/' || array_to_string(w.names, '/') AS hierarchy_path,
+       w.top AS top_manager,
+       CAST(CASE WHEN e.employee_id IN (SELECT manager_id FROM hr_employees WHERE manager_id IS NOT NULL)
+                 THEN 0 ELSE 1 END AS INT) AS is_leaf,
+       CASE w.depth WHEN 1 THEN 'CEO' WHEN 2 THEN 'VP' WHEN 3 THEN 'Director' WHEN 4 THEN 'Manager'
+                    ELSE 'Staff' END AS title_level,
+       COALESCE(e.department_name, 'Unassigned') AS department,
+       row_number() OVER (ORDER BY w.sortkey) AS path_order
+FROM w JOIN hr_employees e ON e.employee_id = w.employee_id
+"""
+
+REFERENCE_SQL = {
+    "dangling_references": (dangling_references, DANGLING_REFERENCES_SQL),
+    "key_violations": (key_violations, KEY_VIOLATIONS_SQL),
+    "org_chart_hierarchy": (org_chart_hierarchy, ORG_CHART_HIERARCHY_SQL),
+}

@@ -36,12 +36,12 @@ def norm(v, places: int = 4):
         return v
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
+    if hasattr(v, "asDict"):
+        return tuple((k, norm(x, places)) for k, x in v.asDict().items())
     if isinstance(v, dict):
-        return tuple(sorted((k, norm(x, places)) for k, x in v.items()))
+        return tuple((k, norm(x, places)) for k, x in v.items())
     if isinstance(v, (list, tuple)):
         return tuple(norm(x, places) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(norm(x, places) for x in v)
     return v
 
 
