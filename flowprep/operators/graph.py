@@ -2,10 +2,11 @@
 dependency layers and parent-child hierarchies.
 
 Traversals are frontier loops: each round joins the current frontier with
-the edge table, removes pairs already visited with an anti-join and
-checkpoints the result to the shared checkpoint folder, so the plan stays one
-round deep and a lost executor recomputes only the last round.  Rounds are
-bounded by ``max_rounds``; exceeding it raises instead of looping forever.
+the edge table and removes pairs already visited with an anti-join.  Every
+``CHECKPOINT_EVERY`` rounds the state is checkpointed to the shared
+checkpoint folder, so plans stay a few rounds deep and a lost executor
+recomputes at most those rounds.  Rounds are bounded by ``max_rounds``;
+exceeding it raises instead of looping forever.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from flowprep.operators.windows import number_rows
 from flowprep.storage import cut_lineage
 
 DEFAULT_MAX_ROUNDS = 100_000
+CHECKPOINT_EVERY = 4
 
 
 def lineage_edges(assets: DataFrame, id_col: str = "asset_id", inputs: str = "inputs",
@@ -68,8 +70,10 @@ def reachable(edges: DataFrame, seeds: DataFrame, seed_col: str = "seed", direct
         step = (frontier.join(e, F.col("node") == F.col("src"))
                 .select("seed", F.col("dst").alias("node")).distinct())
         step = step.join(visited.select("seed", "node"), ["seed", "node"], "left_anti")
-        frontier = cut_lineage(step.withColumn("hops", F.lit(hops)))
-        visited = cut_lineage(visited.unionByName(frontier))
+        frontier = step.withColumn("hops", F.lit(hops))
+        visited = visited.unionByName(frontier)
+        if hops % CHECKPOINT_EVERY == 0:
+            frontier, visited = cut_lineage(frontier), cut_lineage(visited)
     return visited
 
 
@@ -111,9 +115,11 @@ def dependency_layers(nodes: DataFrame, edges: DataFrame, node_col: str = "node"
         if free.isEmpty():
             break
         layers.append(free.select("node", F.lit(layer).alias("layer"), F.lit(False).alias("in_cycle")))
-        remaining = cut_lineage(remaining.join(free, "node", "left_anti"))
-        e = cut_lineage(e.join(free, F.col("src") == F.col("node"), "left_anti"))
+        remaining = remaining.join(free, "node", "left_anti")
+        e = e.join(free, F.col("src") == F.col("node"), "left_anti")
         layer += 1
+        if layer % CHECKPOINT_EVERY == 0:
+            remaining, e = cut_lineage(remaining), cut_lineage(e)
     cyclic = remaining.select("node", F.lit(layer).alias("layer"), F.lit(True).alias("in_cycle"))
     out = cyclic
     for part in layers:
@@ -127,8 +133,8 @@ def hierarchy(df: DataFrame, id_col: str, parent_col: str, label_col: str,
     the root, the root's label, a leaf flag and ``path_order``, the row's place in
     a depth-first walk that visits siblings in ``order_cols`` order.
 
-    Raises if a walk meets a node twice (a cycle reachable from a root) or goes
-    deeper than ``max_depth`` (default: the row count).
+    A walk from a root that meets a cycle never ends, so a walk deeper than
+    ``max_depth`` (default: the row count) raises.
     """
     order_cols = list(order_cols or [label_col, id_col])
     base = df.withColumn("__key", F.struct(*[F.col(c) for c in order_cols]))
@@ -138,7 +144,6 @@ def hierarchy(df: DataFrame, id_col: str, parent_col: str, label_col: str,
         F.array(F.col("__key")).alias("__sort"), F.col(label_col).alias("__top"))
     level = cut_lineage(level)
     levels = [level]
-    seen = level.select(id_col)
     depth = 1
     while not level.isEmpty():
         if depth >= limit:
@@ -152,10 +157,8 @@ def hierarchy(df: DataFrame, id_col: str, parent_col: str, label_col: str,
             F.concat(F.col("__ppath"), F.array(F.col(label_col))).alias("__path"),
             F.concat(F.col("__psort"), F.array(F.col("__key"))).alias("__sort"),
             F.col("__ptop").alias("__top"))
-        children = cut_lineage(children)
-        if not children.join(seen, id_col, "left_semi").isEmpty():
-            raise RuntimeError("hierarchy: a walk from a root meets a cycle")
-        seen = cut_lineage(seen.unionByName(children.select(id_col)))
+        if depth % CHECKPOINT_EVERY == 0:
+            children = cut_lineage(children)
         levels.append(children)
         level = children
     walked = levels[0]
