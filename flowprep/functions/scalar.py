@@ -79,7 +79,7 @@ def parse_date(s: ColumnOrName, fmt: str = "YYYY-MM-DD") -> Column:
         pattern = DATE_FORMATS[fmt.upper()]
     except KeyError as exc:
         raise ValueError(f"unsupported date format {fmt!r}") from exc
-    return F.try_to_date(_col(s), F.lit(pattern)) if hasattr(F, "try_to_date") else F.to_date(_col(s), pattern)
+    return F.try_to_date(_col(s), pattern)
 
 
 def _spark_pattern(fmt: str) -> str:
