@@ -53,16 +53,27 @@ def char_signature(name: Column) -> Column:
 def _similar_signatures(sigs: DataFrame, threshold: float) -> DataFrame:
     """Pairs (type, sig_a <= sig_b, score) of distinct signatures with Jaccard >= threshold.
 
-    Prefix filter: with elements in one global order, two sets reaching the
-    threshold share an element among the first ``|s| - ceil(t*|s|) + 1`` of each.
+    Prefix filter: with elements in one global order (rarest first), two sets
+    reaching the threshold share an element among the first
+    ``|s| - ceil(t*|s|) + 1`` of each.
     The length filter drops pairs whose sizes alone rule the threshold out.
     """
     s = sigs.withColumn("len", F.size("sig")).filter(F.col("len") > 0)
     s = s.withColumn("sig_text", F.concat_ws("", "sig"))
+    # Global order: rarest character first, so prefixes hold rare characters and
+    # candidate groups stay small even over a small alphabet.  One row per
+    # distinct character: a table bounded by the alphabet.
+    chars = s.select("type", "sig", F.explode("sig").alias("ch"))
+    freq = chars.groupBy("ch").agg(F.count(F.lit(1)).alias("df"))
+    ranked = (chars.join(F.broadcast(freq), "ch")
+              .groupBy(F.col("type").alias("r_type"), F.col("sig").alias("r_sig"))
+              .agg(F.array_sort(F.collect_list(F.struct("df", "ch"))).alias("ordered")))
+    s = s.join(ranked, F.col("type").eqNullSafe(F.col("r_type")) & (F.col("sig") == F.col("r_sig"))).select(
+        "type", "sig", "sig_text", "len", F.transform("ordered", lambda x: x["ch"]).alias("ordered"))
     # floor (not ceil) keeps the prefix at least as long as needed despite rounding.
     prefix_len = F.col("len") - F.floor(F.lit(threshold) * F.col("len")) + 1
     tokens = s.select("type", "sig", "sig_text", "len",
-                      F.explode(F.slice("sig", 1, prefix_len.cast("int"))).alias("tok"))
+                      F.explode(F.slice("ordered", 1, prefix_len.cast("int"))).alias("tok"))
     a, b = tokens.alias("a"), tokens.alias("b")
     cand = a.join(b, (F.col("a.type").eqNullSafe(F.col("b.type"))) & (F.col("a.tok") == F.col("b.tok"))
                   & (F.col("a.sig_text") < F.col("b.sig_text"))
@@ -72,7 +83,8 @@ def _similar_signatures(sigs: DataFrame, threshold: float) -> DataFrame:
     inter = F.size(F.array_intersect("sig_a", "sig_b"))
     union = F.size(F.array_union("sig_a", "sig_b"))
     scored = cand.withColumn("score", inter / union).filter(F.col("score") >= F.lit(threshold))
-    same = s.select("type", F.col("sig").alias("sig_a"), F.col("sig").alias("sig_b"), F.lit(1.0).alias("score"))
+    same = sigs.filter(F.size("sig") > 0).select("type", F.col("sig").alias("sig_a"), F.col("sig").alias("sig_b"),
+                                                  F.lit(1.0).alias("score"))
     return scored.unionByName(same)
 
 

@@ -18,7 +18,7 @@ from flowprep.functions import decode, to_char, utc_date
 from flowprep.operators import recipes
 from flowprep.operators.windows import number_rows, quantile_bin_by_value, rank_score
 from flowprep.sources.datasets import read_dataset
-from flowprep.storage import new_run_dir, save_table
+from flowprep.storage import cut_lineage, new_run_dir, save_table
 
 AS_OF = dt.date(2027, 1, 1)
 ORDERS_SINCE = dt.date(2026, 1, 1)
@@ -186,6 +186,8 @@ def rfm_features(view: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
         "orders_per_month": F.when(F.col("account_age_days") != 0,
                                    F.col("total_orders") / (F.col("account_age_days") / F.lit(30.0))),
     })
+    # The view feeds a quantile pass, a count and two numberings: materialise it once.
+    base = cut_lineage(base)
     base = quantile_bin_by_value(base, "account_age_days", "recency_score", 5, labels=[5, 4, 3, 2, 1])
     n = F.lit(base.count())
     by_orders = number_rows(base, ["total_orders", "customer_id"], out="__r_f")
