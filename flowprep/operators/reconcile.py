@@ -2,7 +2,7 @@
 
 Each check is one DataFrame job over tables of any size: counts and schemas
 of many datasets are compared together with joins and aggregations instead
-of looping over datasets on the driver.  Findings come back as rows with a
+of looping over datasets on the Spark driver.  Findings come back as rows with a
 severity: ``info``, ``warning``, ``error`` (and ``critical``).
 """
 

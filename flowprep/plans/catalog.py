@@ -4,7 +4,7 @@ lineage and drift.
 
 The catalog is two snapshot tables (``catalog_assets``, ``catalog_columns``);
 every job here is a set of joins and aggregations over them, so the number
-of projects and assets only changes the data size, never the driver's work.
+of projects and assets only changes the data size, never the work done on the Spark driver.
 """
 
 from __future__ import annotations
@@ -202,7 +202,7 @@ def drift_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return result
 
 
-# --- reference SQL (DuckDB, tables registered as views by name) ------------------------
+# --- DuckDB SQL stating the same results (tables registered as views by name) ---------
 
 _CURRENT_ASSETS = "(SELECT DISTINCT * FROM catalog_assets WHERE snapshot = 'current')"
 
@@ -490,7 +490,7 @@ UNION ALL SELECT asset_id, 'nullability_changed', 'warning', column_name,
           FROM j WHERE in_b AND in_c AND bn IS DISTINCT FROM cn
 """
 
-REFERENCE_SQL = {
+DUCKDB_SQL = {
     "recipe_params_json": (recipe_params_json, RECIPE_PARAMS_JSON_SQL),
     "recipes_matching_fragment": (recipes_matching_fragment, RECIPES_MATCHING_FRAGMENT_SQL),
     "compare_schemas": (compare_schemas, COMPARE_SCHEMAS_SQL),

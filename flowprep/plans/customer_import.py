@@ -176,7 +176,7 @@ def prepare_remove_rows(spark: SparkSession, data_dir: str) -> DataFrame:
                    [{"type": "remove_rows", "column": "status", "operator": "=", "value": "DELETED"}])
 
 
-# --- reference SQL (DuckDB, tables registered as views by name) ------------------------
+# --- DuckDB SQL stating the same results (tables registered as views by name) ---------
 
 _KEYED_IMPORT_SQL = """
 WITH k AS (
@@ -285,7 +285,7 @@ WHERE eml_addr IS NOT NULL AND eml_addr <> '' AND phone_number IS NOT NULL AND p
 
 PREPARE_REMOVE_ROWS_SQL = "SELECT * FROM raw_customer_import WHERE NOT COALESCE(status = 'DELETED', false)"
 
-REFERENCE_SQL = {
+DUCKDB_SQL = {
     "clean_customer_import": (clean_customer_import, CLEAN_CUSTOMER_IMPORT_SQL),
     "conform_import_load": (conform_import_load, CONFORM_IMPORT_LOAD_SQL),
     "merge_upsert_customers": (merge_upsert_customers, MERGE_UPSERT_CUSTOMERS_SQL),

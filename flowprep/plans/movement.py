@@ -59,7 +59,7 @@ def export_json(df: DataFrame, path: str) -> None:
 
 
 
-# --- reference SQL (DuckDB, tables registered as views by name) ------------------------
+# --- DuckDB SQL stating the same results (tables registered as views by name) ---------
 
 READ_TABLE_PROJECTION_SQL = "SELECT customer_id, email, status FROM crm_customers"
 WRITE_PARQUET_ROUNDTRIP_SQL = "SELECT * FROM products_catalog"
@@ -69,7 +69,7 @@ SELECT 'erp_orders' AS dataset, COUNT(*) AS source_rows, COUNT(*) AS target_rows
 FROM erp_orders
 """
 
-REFERENCE_SQL = {
+DUCKDB_SQL = {
     "read_table_projection": (read_table_projection, READ_TABLE_PROJECTION_SQL),
     "write_parquet_roundtrip": (write_parquet_roundtrip, WRITE_PARQUET_ROUNDTRIP_SQL),
     "load_table_append": (load_table_append, LOAD_TABLE_APPEND_SQL),

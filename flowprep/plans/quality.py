@@ -99,7 +99,7 @@ def migration_validation_report(spark: SparkSession, data_dir: str, out_dir: str
     return per_asset
 
 
-# --- reference SQL (DuckDB, tables registered as views by name) ------------------------
+# --- DuckDB SQL stating the same results (tables registered as views by name) ---------
 
 DANGLING_REFERENCES_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{child}.{col}' AS relation, {col} AS value, COUNT(*) AS rows FROM {child}
@@ -140,7 +140,7 @@ SELECT e.employee_id, e.first_name || ' ' || e.last_name AS employee_name, e.man
 FROM w JOIN hr_employees e ON e.employee_id = w.employee_id
 """
 
-REFERENCE_SQL = {
+DUCKDB_SQL = {
     "dangling_references": (dangling_references, DANGLING_REFERENCES_SQL),
     "key_violations": (key_violations, KEY_VIOLATIONS_SQL),
     "org_chart_hierarchy": (org_chart_hierarchy, ORG_CHART_HIERARCHY_SQL),

@@ -311,7 +311,7 @@ def reconcile_order_counts(spark: SparkSession, data_dir: str, tolerance: float
     return reconcile_counts(src, tgt, ["month"], "n", tolerance)
 
 
-# --- reference SQL (DuckDB, tables registered as views by name) ------------------------
+# --- DuckDB SQL stating the same results (tables registered as views by name) ---------
 
 CUSTOMER_ORDERS_JOINED_SQL = """
 SELECT c.customer_id, c.first_name, c.last_name, c.email, c.region,

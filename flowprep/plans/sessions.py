@@ -130,7 +130,7 @@ def migrate_sessions_keyed(spark: SparkSession, data_dir: str, out_dir: str | No
     return read_migrated_sessions(spark, target, keyed=True)
 
 
-# --- reference SQL (DuckDB, tables registered as views by name) ------------------------
+# --- DuckDB SQL stating the same results (tables registered as views by name) ---------
 
 USER_ACTIVITY_STREAKS_SQL = """
 WITH d AS (SELECT DISTINCT user_id, session_date FROM web_sessions WHERE user_id IS NOT NULL),
@@ -173,7 +173,7 @@ SESSIONS_SINCE_MARK_SQL = "SELECT * FROM web_sessions WHERE loaded_at > TIMESTAM
 
 ALL_SESSIONS_SQL = "SELECT * FROM web_sessions"
 
-REFERENCE_SQL = {
+DUCKDB_SQL = {
     "user_activity_streaks": (user_activity_streaks, USER_ACTIVITY_STREAKS_SQL),
     "distinct_sessions": (distinct_sessions, DISTINCT_SESSIONS_SQL),
     "latest_session_version": (latest_session_version, LATEST_SESSION_VERSION_SQL),
