@@ -39,6 +39,18 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
                                     ["order_id", "product_id", "quantity", "unit_price"])
 
 
+def order_lines_with_known_parents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines whose order and product exist; lines with a NULL reference are kept.
+
+    The cleaned input for revenue figures: orphaned lines are dropped, not
+    guessed at.  Parents are reduced to distinct keys before each semi-join.
+    """
+    items = read_dataset(spark, data_dir, "order_items")
+    items = reconcile.drop_dangling(items, "order_id", read_dataset(spark, data_dir, "erp_orders"), "order_id")
+    return reconcile.drop_dangling(items, "product_id", read_dataset(spark, data_dir, "products_catalog"),
+                                   "product_id")
+
+
 # Title by depth in the org chart; deeper levels are Staff.
 TITLES = {1: "CEO", 2: "VP", 3: "Director", 4: "Manager"}
 
@@ -140,7 +152,14 @@ SELECT e.employee_id, e.first_name || ' ' || e.last_name AS employee_name, e.man
 FROM w JOIN hr_employees e ON e.employee_id = w.employee_id
 """
 
+ORDER_LINES_WITH_KNOWN_PARENTS_SQL = """
+SELECT * FROM order_items
+WHERE (order_id IS NULL OR order_id IN (SELECT order_id FROM erp_orders))
+  AND (product_id IS NULL OR product_id IN (SELECT product_id FROM products_catalog))
+"""
+
 DUCKDB_SQL = {
+    "order_lines_with_known_parents": (order_lines_with_known_parents, ORDER_LINES_WITH_KNOWN_PARENTS_SQL),
     "dangling_references": (dangling_references, DANGLING_REFERENCES_SQL),
     "key_violations": (key_violations, KEY_VIOLATIONS_SQL),
     "org_chart_hierarchy": (org_chart_hierarchy, ORG_CHART_HIERARCHY_SQL),
