@@ -2,11 +2,12 @@
 dependency layers and parent-child hierarchies.
 
 Traversals are frontier loops: each round joins the current frontier with
-the edge table and removes pairs already visited with an anti-join.  Every
-``CHECKPOINT_EVERY`` rounds the state is checkpointed to the shared
-checkpoint folder, so plans stay a few rounds deep and a lost executor
-recomputes at most those rounds.  Rounds are bounded by ``max_rounds``;
-exceeding it raises instead of looping forever.
+the edge table and removes pairs already visited with an anti-join.  State
+read more than once per round is checkpointed to the shared checkpoint
+folder each round; the hierarchy walk, whose levels are read once, does so
+every ``CHECKPOINT_EVERY`` levels.  Plans stay a few rounds deep and a lost
+executor recomputes at most those rounds.  Rounds are bounded by
+``max_rounds``; exceeding it raises instead of looping forever.
 """
 
 from __future__ import annotations
@@ -70,10 +71,10 @@ def reachable(edges: DataFrame, seeds: DataFrame, seed_col: str = "seed", direct
         step = (frontier.join(e, F.col("node") == F.col("src"))
                 .select("seed", F.col("dst").alias("node")).distinct())
         step = step.join(visited.select("seed", "node"), ["seed", "node"], "left_anti")
-        frontier = step.withColumn("hops", F.lit(hops))
-        visited = visited.unionByName(frontier)
-        if hops % CHECKPOINT_EVERY == 0:
-            frontier, visited = cut_lineage(frontier), cut_lineage(visited)
+        # The frontier is read twice per round (emptiness, next step), so it is
+        # materialised every round; so is the visited set it is checked against.
+        frontier = cut_lineage(step.withColumn("hops", F.lit(hops)))
+        visited = cut_lineage(visited.unionByName(frontier))
     return visited
 
 
@@ -115,11 +116,9 @@ def dependency_layers(nodes: DataFrame, edges: DataFrame, node_col: str = "node"
         if free.isEmpty():
             break
         layers.append(free.select("node", F.lit(layer).alias("layer"), F.lit(False).alias("in_cycle")))
-        remaining = remaining.join(free, "node", "left_anti")
-        e = e.join(free, F.col("src") == F.col("node"), "left_anti")
+        remaining = cut_lineage(remaining.join(free, "node", "left_anti"))
+        e = cut_lineage(e.join(free, F.col("src") == F.col("node"), "left_anti"))
         layer += 1
-        if layer % CHECKPOINT_EVERY == 0:
-            remaining, e = cut_lineage(remaining), cut_lineage(e)
     cyclic = remaining.select("node", F.lit(layer).alias("layer"), F.lit(True).alias("in_cycle"))
     out = cyclic
     for part in layers:
