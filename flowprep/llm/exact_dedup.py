@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowprep.llm.wordhash import WHITE_SPACE, text_bytes
+from flowprep.llm.wordhash import WHITE_SPACE, text_slices
 from flowprep.storage import cut_lineage
 
 SLOTS = 4
@@ -113,8 +113,7 @@ class CuckooIndex:
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        data, offsets = text_bytes(batch.column("text"))
+    for batch, data, offsets in text_slices(batches):
         raw = data.tobytes()
         # Every code point has one byte that is no continuation byte.
         points = np.zeros(len(data) + 1, dtype=np.int64)
