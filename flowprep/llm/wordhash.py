@@ -144,3 +144,13 @@ def join_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, text_of:
     words = np.cumsum(inside[:len(data)], dtype=np.int8).astype(bool)
     sizes = np.bincount(text_of, weights=ends - starts + ~last, minlength=texts).astype(np.int64)
     return np.where(words, data, np.uint8(0x20))[taken], sizes
+
+
+def gram_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """Hash of the ``length`` bytes that start at each place, as long as they fit."""
+    if len(data) < length:
+        return np.zeros(0, np.uint64)
+    powers, inverse = _power_tables(len(data))
+    total = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_CODES[data] * powers[:len(data)], out=total[1:])
+    return (total[length:] - total[:-length]) * inverse[:len(data) - length + 1]
