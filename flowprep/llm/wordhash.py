@@ -34,7 +34,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
+def text_slices(batches: Iterator[pa.RecordBatch], column: str | int = "text",
                 limit: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Cut record batches into runs of rows with about ``limit`` bytes of text; a longer text stands alone."""
     for batch in batches:
