@@ -9,13 +9,13 @@ and the language that needs fewest, weighed by the size of its sample, wins.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flowprep.llm.models import worker_model
 from flowprep.llm.transducer import walk
 from flowprep.llm.wordhash import text_slices
 
@@ -73,6 +73,7 @@ class Parser:
         rows = np.repeat(np.arange(len(follow)), [len(f) for f in follow])
         columns = np.array([s for f in follow for s in f], dtype=np.int64)
         table[rows, columns] = np.array([s for f in follow for s in f.values()], dtype=np.int64) * 256 + 128
+        table[0] |= 1  # from the root every symbol begins a phrase
         return table.ravel()
 
     def phrases(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -88,15 +89,10 @@ class Parser:
         for i, table in enumerate(self.tables):
             walk(table, self.width, symbols, start, end, np.zeros(len(start), np.int64), new)
             total = np.concatenate([[0], np.cumsum(new[:-1], dtype=np.int64)])
-            out[:, i] = (total[offsets[1:]] - total[offsets[:-1]] + pieces) * self.bits[i] / np.maximum(size, 1)
+            out[:, i] = (total[offsets[1:]] - total[offsets[:-1]]) * self.bits[i] / np.maximum(size, 1)
         return out
 
 
-@lru_cache(maxsize=1)
-def _parser(samples: tuple[tuple[str, bytes], ...]) -> Parser:
-    return Parser(samples)
-
-
 def _has_letter(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Whether each text has a letter of any script."""
     count = np.concatenate([[0], np.cumsum((_LETTER[data] > 0), dtype=np.int64)])[offsets]
@@ -106,11 +102,11 @@ def _has_letter(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return found
 
 
-def _identify(samples: tuple[tuple[str, bytes], ...], names: tuple[str, str]) -> Callable:
+def _identify(samples: tuple[tuple[str, bytes], ...], keep: tuple[str, ...], names: tuple[str, str]) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parser = _parser(samples)
+        parser = worker_model(Parser, samples)
         languages = np.array([*parser.languages, UNDETERMINED], dtype=object)
-        for batch, data, offsets in text_slices(batches, -1):
+        for batch, data, offsets in text_slices(batches):
             known = _has_letter(data, offsets) & bool(samples)
             best, score = np.full(batch.num_rows, len(samples)), np.zeros(batch.num_rows)
             if known.any():
@@ -119,8 +115,7 @@ def _identify(samples: tuple[tuple[str, bytes], ...], names: tuple[str, str]) ->
                 best = np.where(known, bits.argmin(axis=1), best)
                 ahead = 1 - ranked[:, 0] / np.maximum(ranked[:, 1], 1e-9) if len(samples) > 1 else 1.0
                 score = np.where(known, ahead, 0.0)
-            keep = batch.schema.names[:-1]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(languages[best], pa.string()),
+            yield pa.RecordBatch.from_arrays([*map(batch.column, keep), pa.array(languages[best], pa.string()),
                                               pa.array(score.astype(np.float64))], [*keep, *names])
     return run
 
@@ -149,8 +144,8 @@ def identify_languages(docs: DataFrame, samples: tuple[tuple[str, bytes], ...],
     name wins.  ``names`` renames the two new columns where they would clash.
     """
     schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
-    return docs.select(*keep, F.col("text").alias("to_read")).mapInArrow(
-        _identify(samples, names), f"{schema}, `{names[0]}` string, `{names[1]}` double")
+    return docs.select(*keep, *[c for c in ["text"] if c not in keep]).mapInArrow(
+        _identify(samples, keep, names), f"{schema}, `{names[0]}` string, `{names[1]}` double")
 
 
 def held_out() -> Column:

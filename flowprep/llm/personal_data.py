@@ -70,15 +70,17 @@ def fixed_forms(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _values(text: str, known: list[tuple[int, int, int]]) -> Iterator[dict]:
-    """Identifier-like values with the one and two words before them."""
+def _mentions(text: str, known: list[tuple[int, int, int]]) -> Iterator[dict]:
+    """Known entities and other identifier-like values, with the one and two words before them."""
+    places = [(start, end, True) for start, _, end in known]
     for match in _VALUE.finditer(text):
         start, end = match.span()
-        inside = any(a < end and start < b for a, _, b in known)
-        words = text[max(0, start - 80):start].lower().split(" ")
-        yield {"start": start, "end": end, "value": match.group(), "known": inside,
-               "seed": inside or _KEY.fullmatch(match.group()) is not None,
-               "patterns": [" ".join(words[-n:]) for n in (2, 3)]}
+        if not any(a < end and start < b for a, _, b in known):
+            places.append((start, end, False))
+    for start, end, inside in places:
+        words, value = text[max(0, start - 80):start].lower().split(" "), text[start:end]
+        yield {"start": start, "end": end, "value": value, "known": inside,
+               "seed": inside or _KEY.fullmatch(value) is not None, "patterns": [" ".join(words[-n:]) for n in (2, 3)]}
 
 
 _SPAN = pa.struct([("start", pa.int64()), ("kind", pa.int64()), ("end", pa.int64())])
@@ -93,7 +95,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if text and _TELLTALE.search(text):
                 known = fixed_forms(text)
                 spans.append([{"start": a, "kind": k, "end": b} for a, k, b in known])
-                values.append(list(_values(text, known)))
+                values.append(list(_mentions(text, known)))
             else:
                 spans.append([])
                 values.append([])

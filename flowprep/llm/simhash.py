@@ -161,9 +161,10 @@ def _link(prints: np.ndarray, label: np.ndarray, al: np.ndarray, ah: np.ndarray,
 
 def _walk(budget: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
-        if not table.num_rows:
+        rows = list(batches)
+        if not rows:
             return
+        table = pa.Table.from_batches(rows)
         group, branch, prints, doc = (table.column(c).to_numpy() for c in ("group", "branch", "print", "doc_id"))
         prints = prints.view(np.uint64)
         order = np.lexsort((prints, branch, group))

@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +24,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowprep.llm.models import worker_model
 from flowprep.llm.transducer import walk
 from flowprep.llm.wordhash import text_slices
 
@@ -180,14 +180,9 @@ class TokenCounter:
             waiting = waiting[~ready]
 
 
-@lru_cache(maxsize=1)
-def _counter(model: bytes) -> TokenCounter:
-    return TokenCounter(model)
-
-
 def _count(model: bytes) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = _counter(model)
+        counter = worker_model(TokenCounter, model)
         for batch, data, offsets in text_slices(batches):
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in batch.schema.names if c != "text"), pa.array(np.diff(offsets)),

@@ -14,7 +14,6 @@ import json
 import os
 import zlib
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from flowprep.llm.models import worker_model
 from flowprep.llm.wordhash import text_slices
 from flowprep.storage import new_run_dir
 
@@ -77,14 +77,9 @@ class Encoder:
         return self.quick.encode_ordinary(text)
 
 
-@lru_cache(maxsize=1)
-def _encoder(tokenizer: str) -> Encoder:
-    return Encoder(tokenizer)
-
-
 def _encode(tokenizer: str, end_id: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = _encoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, before = worker_model(Encoder, tokenizer), TaskContext.get().partitionId(), 0
         for batch, _, _ in text_slices(batches):
             ids = [np.array([*encoder.encode(text or ""), end_id], dtype=np.int32)
                    for text in batch.column("text").to_pylist()]
