@@ -87,7 +87,8 @@ class Parser:
         out = np.zeros((len(size), len(self.languages)))
         new = np.zeros(len(data) + 1, dtype=np.int8)
         for i, table in enumerate(self.tables):
-            walk(table, self.width, symbols, start, end, np.zeros(len(start), np.int64), new)
+            walk(lambda state, symbol, table=table: table[state * self.width + symbol], symbols, start, end,
+                 np.zeros(len(start), np.int64), new)
             total = np.concatenate([[0], np.cumsum(new[:-1], dtype=np.int64)])
             out[:, i] = (total[offsets[1:]] - total[offsets[:-1]]) * self.bits[i] / np.maximum(size, 1)
         return out

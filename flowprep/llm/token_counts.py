@@ -16,6 +16,7 @@ with which the stretch before its first word start is read.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,13 +26,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowprep.llm.models import worker_model
-from flowprep.llm.transducer import walk
+from flowprep.llm.transducer import GrowingTransitions, walk
 from flowprep.llm.wordhash import text_slices
 
 SPACE = "▁"
 CHUNK = 256
-#: Transitions kept by a task, at four bytes each.  A fuller table is dropped and grown anew.
-MAX_CELLS = 48_000_000
+#: Transitions kept by a task, at about a hundred bytes each.  A fuller automaton is dropped and grown anew.
+MAX_TRANSITIONS = 1_000_000
 
 #: The first symbols: a text's start, then characters outside the vocabulary by their length in UTF-8.
 START, FIRST_CHARACTER = 0, 5
@@ -48,11 +49,20 @@ class TokenCounter:
         self.rank = {library.id_to_piece(i): -library.get_score(i) for i in plain}
         if any(SPACE in piece.lstrip(SPACE) for piece in self.rank):
             raise ValueError("the model has tokens that reach over a word start")
-        self.pairs: dict[tuple[str, str], bool] = {}
-        self.children: dict[str, set[str]] = {"": set()}
+        # Tokens and all their beginnings by number; the empty text is 0.
+        self.texts = [""]
+        self.longer: dict[int, int] = {}
         for piece in self.rank:
-            for i in range(len(piece)):
-                self.children.setdefault(piece[:i], set()).add(piece[i])
+            text = 0
+            for i, character in enumerate(piece, 1):
+                text = self.longer.setdefault(text << 24 | ord(character), len(self.texts))
+                if text == len(self.texts):
+                    self.texts.append(piece[:i])
+        self.is_token = bytearray(text in self.rank for text in self.texts)
+        self.goes_on = bytearray(len(self.texts))
+        for key in self.longer:
+            self.goes_on[key >> 24] = 1
+        self.unmerged: dict[int, bool] = {}
         self._reset()
         probes = ["", " ", "a", "  two  spaces ", "tab\tand\nline", "日本語 \U0001f600", "<s> don't 2024"]
         texts = [p.encode() for p in probes]
@@ -63,18 +73,17 @@ class TokenCounter:
 
     def _reset(self) -> None:
         self.column = np.zeros(0x110000, dtype=np.int32)
-        self.characters = [""] * FIRST_CHARACTER
-        self.width, self.states, self.number = 128, [], {}
-        self.table = np.full(1024 * self.width, -1, dtype=np.int32)
-        self.root = self._state((("", "", 0),))
-
-    def _unmerged(self, left: str, right: str) -> bool:
-        """Whether two tokens, taken alone, stay as they are."""
-        if not left:
-            return True
-        known = self.pairs.get((left, right))
-        if known is None:
-            parts, border = list(left + right), len(left)
+        self.characters = [0] * FIRST_CHARACTER
+        self.states: list[bytes] = []
+        self.number: dict[bytes, int] = {}
+        self.transitions = GrowingTransitions(self._transition)
+        self.root = self._state([(0, 0, 0)])
+
+    def _stay(self, left: int, right: int) -> bool:
+        """Whether two tokens, taken alone, stay as they are; 0 on the left is a text's or word's start."""
+        known = self.unmerged.get(left << 24 | right)
+        if left and known is None:
+            parts, border = list(self.texts[left] + self.texts[right]), len(self.texts[left])
             known = True
             while known:
                 ranked = [(self.rank[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.rank]
@@ -83,63 +92,54 @@ class TokenCounter:
                 i = min(ranked)[1]
                 known = sum(map(len, parts[:i + 1])) != border
                 parts[i:i + 2] = [parts[i] + parts[i + 1]]
-            self.pairs[left, right] = known
-        return known
+            self.unmerged[left << 24 | right] = known
+        return not left or bool(known)
 
-    def _state(self, key: tuple) -> int:
-        """A state lists, for each unfinished token: its characters, the token before it, tokens since then."""
+    def _state(self, begun: list[tuple[int, int, int]]) -> int:
+        """A state lists, for each unfinished token: its text, the token before it, tokens since then."""
+        key = array("q", [text << 32 | last << 8 | since + 128 for text, last, since in begun]).tobytes()
         if key not in self.number:
             self.number[key] = len(self.states)
             self.states.append(key)
         return self.number[key]
 
-    def _follow(self, state: int, character: str) -> tuple[int, int]:
-        begun = self.states[state]
-        if character == SPACE and not any(text.endswith(SPACE) for text, _, _ in begun):
-            begun = self.states[self.root]
-        longer = [(text + character, last, since) for text, last, since in begun
-                  if character in self.children.get(text, ())]
+    def _follow(self, state: int, point: int) -> tuple[int, int]:
+        begun = [(code >> 32, code >> 8 & 0xFFFFFF, (code & 255) - 128) for code in array("q", self.states[state])]
+        if point == ord(SPACE) and not any(self.texts[text].endswith(SPACE) for text, _, _ in begun):
+            begun = [(0, 0, 0)]
+        longer = [(self.longer[text << 24 | point], last, since) for text, last, since in begun
+                  if text << 24 | point in self.longer]
         last, change = next((text, since + 1) for text, before, since in longer
-                            if text in self.rank and self._unmerged(before, text))
-        longer = [(text, before, since - change) for text, before, since in longer if text in self.children]
-        return self._state((*longer, ("", last, 0))), change
-
-    def _missing(self, cells: np.ndarray) -> np.ndarray:
-        for cell in cells.tolist():
-            state, symbol = divmod(cell, self.width)
-            if symbol == START:
-                following, change = self._follow(self.root, SPACE)
-            elif symbol < FIRST_CHARACTER:
-                following, change = self.root, symbol
-            else:
-                following, change = self._follow(state, self.characters[symbol])
-            if len(self.states) * self.width > len(self.table):
-                self.table = np.concatenate([self.table, np.full(len(self.table), -1, dtype=np.int32)])
-            self.table[cell] = following * 256 + change + 128
-        return self.table
+                            if self.is_token[text] and self._stay(before, text))
+        longer = [(text, before, since - change) for text, before, since in longer if self.goes_on[text]]
+        return self._state([*longer, (0, last, 0)]), change
+
+    def _transition(self, state: int, symbol: int) -> int:
+        if symbol == START:
+            following, change = self._follow(self.root, ord(SPACE))
+        elif symbol < FIRST_CHARACTER:
+            following, change = self.root, symbol
+        else:
+            following, change = self._follow(state, self.characters[symbol])
+        return following * 256 + change + 128
 
     def _symbols(self, points: np.ndarray) -> np.ndarray:
         symbols = self.column[points]
         if len(points) and symbols.min() == 0:
             for point in np.unique(points[symbols == 0]).tolist():
-                character = SPACE if point == 0x20 else chr(point)
-                if character in self.rank:
-                    if character not in self.characters:
-                        self.characters.append(character)
-                    self.column[point] = self.characters.index(character)
-                else:
+                known = ord(SPACE) if point == 0x20 else point
+                if known not in self.longer:  # no token begins with it, so none has it
                     self.column[point] = len(chr(point).encode())
-            if len(self.characters) > self.width:
-                wide = 2 * max(self.width, len(self.characters))
-                table = np.full((len(self.table) // self.width, wide), -1, dtype=np.int32)
-                table[:, :self.width] = self.table.reshape(-1, self.width)
-                self.table, self.width = table.ravel(), wide
+                    continue
+                if known not in self.characters:
+                    self.characters.append(known)
+                self.column[point] = self.characters.index(known)
             symbols = self.column[points]
         return symbols
 
     def count(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The number of tokens of each text, given all texts' UTF-8 bytes and their borders."""
-        if len(self.table) > MAX_CELLS:
+        if self.transitions.count > MAX_TRANSITIONS:
             self._reset()
         points = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), dtype=np.uint32)
         before = np.zeros(len(data) + 1, dtype=np.int64)
@@ -163,7 +163,7 @@ class TokenCounter:
         first = np.minimum(places[np.searchsorted(places, start)], end)
 
         def read(chunks: np.ndarray, begin: np.ndarray, stop: np.ndarray, entry: np.ndarray) -> np.ndarray:
-            return walk(self.table, self.width, symbols, begin[chunks], stop[chunks], entry, emitted, self._missing)
+            return walk(self.transitions, symbols, begin[chunks], stop[chunks], entry, emitted)
 
         known = first < end
         leave = np.full(len(start), self.root, dtype=np.int64)

@@ -21,13 +21,13 @@ def test_counts_equal_the_library(table, odd_texts):
     assert got == {i: (len((t or "").encode()), len(library.encode(t or ""))) for i, t in enumerate(texts)}
 
 
-def test_counts_hold_when_the_transition_table_is_grown_anew(monkeypatch):
+def test_counts_hold_when_the_automaton_is_grown_anew(monkeypatch):
     with open(token_counts.default_model(), "rb") as file:
         counter = token_counts.TokenCounter(file.read())
     texts = [t.encode() for t in noise(2, 50)]
     data, offsets = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0] + [len(t) for t in texts])
     before = counter.count(data, offsets)
-    monkeypatch.setattr(token_counts, "MAX_CELLS", 1)
+    monkeypatch.setattr(token_counts, "MAX_TRANSITIONS", 1)
     assert (counter.count(data, offsets) == before).all()
 
 
