@@ -165,19 +165,22 @@ def extract_part(field: str, d: ColumnOrName) -> Column:
 
 
 def date_shift(d: ColumnOrName, n: int | Column, unit: str = "day") -> Column:
-    """Add ``n`` units to a date: days, or months clamped to the month end (ADD_MONTHS)."""
-    c = _col(d)
+    """Add ``n`` units to a date, or to a timestamp in the session's time zone.
+
+    Months and years keep the day of the month, clamped to the month's end
+    (ADD_MONTHS).  A date stays a date, moved by days or more; a timestamp keeps
+    its time of day and also moves by hours, minutes and seconds.
+    """
     u = unit.lower().rstrip("s")
-    nc = n if isinstance(n, Column) else F.lit(n)
-    if u == "day":
-        return F.date_add(c, nc)
-    if u == "month":
-        return F.add_months(c, nc)
-    if u == "year":
-        return F.add_months(c, nc * 12)
-    if u == "week":
-        return F.date_add(c, nc * 7)
-    raise ValueError(f"unsupported unit {unit!r}")
+    if u not in ("year", "month", "week", "day", "hour", "minute", "second"):
+        raise ValueError(f"unsupported unit {unit!r}")
+    count = n if isinstance(n, Column) else F.lit(n)
+    if u in ("year", "month"):
+        return _col(d) + F.make_ym_interval(**{f"{u}s": count})
+    if u in ("week", "day"):
+        # A calendar interval, unlike a count of hours, keeps the time of day where clocks change.
+        return _col(d) + F.make_interval(**{f"{u}s": count})
+    return _col(d) + F.make_dt_interval(**{{"hour": "hours", "minute": "mins", "second": "secs"}[u]: count})
 
 
 # --- text ----------------------------------------------------------------------------
@@ -202,7 +205,11 @@ def json_get(j: ColumnOrName, *path: str | int) -> Column:
     jp = "$"
     for p in path:
         jp += f"[{p}]" if isinstance(p, int) else f"['{p}']"
-    return F.get_json_object(_col(j), jp)
+    # Both readers also take text that only begins like JSON.  As the one member of a list it has to end there.
+    members = F.try_parse_json(F.concat(F.lit("["), _col(j), F.lit("]")))
+    valid = F.try_variant_get(members, "$[0]", "variant").isNotNull() & F.try_variant_get(
+        members, "$[1]", "variant").isNull()
+    return F.when(valid, F.get_json_object(_col(j), jp))
 
 
 def json_contains(j: ColumnOrName, fragment: dict[str, Any]) -> Column:

@@ -2,12 +2,11 @@
 dependency layers and parent-child hierarchies.
 
 Traversals are frontier loops: each round joins the current frontier with
-the edge table and removes pairs already visited with an anti-join.  State
-read more than once per round is checkpointed to the shared checkpoint
-folder each round; the hierarchy walk, whose levels are read once, does so
-every ``CHECKPOINT_EVERY`` levels.  Plans stay a few rounds deep and a lost
-executor recomputes at most those rounds.  Rounds are bounded by
-``max_rounds``; exceeding it raises instead of looping forever.
+the edge table and removes pairs already visited with an anti-join.  Each
+round's new rows are written once, as a part of their own in the shared
+folder, and later rounds read the parts.  Plans thus stay one round deep, and
+a lost executor recomputes at most that round.  Every loop ends by itself,
+when a round finds nothing new.
 """
 
 from __future__ import annotations
@@ -18,10 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowprep.operators.windows import number_rows
-from flowprep.storage import cut_lineage
-
-DEFAULT_MAX_ROUNDS = 100_000
-CHECKPOINT_EVERY = 4
+from flowprep.storage import cut_lineage, new_run_dir, save_table
 
 
 def lineage_edges(assets: DataFrame, id_col: str = "asset_id", inputs: str = "inputs",
@@ -51,43 +47,45 @@ def neighbors(edges: DataFrame, seeds: DataFrame, seed_col: str = "seed") -> Dat
     return down.unionByName(up).distinct()
 
 
-def reachable(edges: DataFrame, seeds: DataFrame, seed_col: str = "seed", direction: str = "downstream",
-              max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
-    """(seed, node, hops) for every node reachable from a seed by one or more edges,
-    with the shortest path length.  A seed reaches itself only on a cycle."""
-    e = edges.select("src", "dst").distinct()
-    if direction == "upstream":
-        e = e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    e = cut_lineage(e)
-    s = seeds.select(F.col(seed_col).alias("seed")).distinct()
-    frontier = s.join(e, F.col("seed") == F.col("src")).select("seed", F.col("dst").alias("node")).distinct()
-    frontier = cut_lineage(frontier.withColumn("hops", F.lit(1)))
-    visited = frontier
-    hops = 1
+def _closure(edges: DataFrame, seeds: DataFrame, directions: Sequence[str]) -> DataFrame:
+    """(direction, seed, node, hops) for all nodes that seeds reach, all directions in one walk."""
+    spark = edges.sparkSession
+    ends = {"downstream": ("src", "dst"), "upstream": ("dst", "src")}
+    e = None
+    for direction in directions:
+        a, b = ends[direction]
+        part = edges.select(F.lit(direction).alias("direction"), F.col(a).alias("at"), F.col(b).alias("next"))
+        e = part if e is None else e.unionByName(part)
+    e = cut_lineage(e.distinct())
+    s = seeds.distinct()
+    run, hops = new_run_dir(spark, "graph_walk"), 1
+    frontier = save_table(s.join(e, F.col("seed") == F.col("at")).select(
+        "direction", "seed", F.col("next").alias("node"), F.lit(hops).alias("hops")).distinct(), f"{run}/round-1")
     while not frontier.isEmpty():
-        if hops >= max_rounds:
-            raise RuntimeError(f"reachable: more than {max_rounds} rounds")
         hops += 1
-        step = (frontier.join(e, F.col("node") == F.col("src"))
-                .select("seed", F.col("dst").alias("node")).distinct())
-        step = step.join(visited.select("seed", "node"), ["seed", "node"], "left_anti")
-        # The frontier is read twice per round (emptiness, next step), so it is
-        # materialised every round; so is the visited set it is checked against.
-        frontier = cut_lineage(step.withColumn("hops", F.lit(hops)))
-        visited = cut_lineage(visited.unionByName(frontier))
-    return visited
-
-
-def impact(edges: DataFrame, seeds: DataFrame, seed_col: str = "seed",
-           max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+        visited = spark.read.schema(frontier.schema).parquet(f"{run}/*")
+        step = frontier.withColumnRenamed("node", "at").join(e, ["direction", "at"]).select(
+            "direction", "seed", F.col("next").alias("node")).distinct()
+        step = step.join(visited, ["direction", "seed", "node"], "left_anti")
+        frontier = save_table(step.withColumn("hops", F.lit(hops)), f"{run}/round-{hops}")
+    return spark.read.schema(frontier.schema).parquet(f"{run}/*")
+
+
+def reachable(edges: DataFrame, seeds: DataFrame, seed_col: str = "seed", direction: str = "downstream") -> DataFrame:
+    """(seed, node, hops) for every node reachable from a seed by one or more edges,
+    with the shortest path length.  A seed reaches itself only on a cycle."""
+    return _closure(edges, seeds.select(F.col(seed_col).alias("seed")), [direction]).drop("direction")
+
+
+def impact(edges: DataFrame, seeds: DataFrame, seed_col: str = "seed") -> DataFrame:
     """Upstream and downstream sets (sorted) and their sizes per seed; total = downstream."""
     s = seeds.select(F.col(seed_col).alias("seed")).distinct()
-    down = reachable(edges, s, direction="downstream", max_rounds=max_rounds).groupBy("seed").agg(
-        F.sort_array(F.collect_list("node")).alias("downstream_ids"))
-    up = reachable(edges, s, direction="upstream", max_rounds=max_rounds).groupBy("seed").agg(
-        F.sort_array(F.collect_list("node")).alias("upstream_ids"))
+    walked = _closure(edges, s, ["upstream", "downstream"])
+    sides = walked.groupBy("seed").agg(*[
+        F.sort_array(F.collect_list(F.when(F.col("direction") == d, F.col("node")))).alias(f"{d}_ids")
+        for d in ("upstream", "downstream")])
     empty = F.array().cast("array<string>")
-    j = s.join(up, "seed", "left").join(down, "seed", "left")
+    j = s.join(sides, "seed", "left")
     j = j.withColumn("upstream_ids", F.coalesce("upstream_ids", empty)).withColumn(
         "downstream_ids", F.coalesce("downstream_ids", empty))
     return j.select(
@@ -99,70 +97,59 @@ def impact(edges: DataFrame, seeds: DataFrame, seed_col: str = "seed",
     )
 
 
-def dependency_layers(nodes: DataFrame, edges: DataFrame, node_col: str = "node",
-                      max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+def dependency_layers(nodes: DataFrame, edges: DataFrame, node_col: str = "node") -> DataFrame:
     """Peel nodes with no remaining parent, layer by layer from 0; nodes left when
     none is free (on or behind a cycle) share one last layer with ``in_cycle`` true."""
+    spark = nodes.sparkSession
     remaining = cut_lineage(nodes.select(F.col(node_col).alias("node")).distinct())
     e = edges.select("src", "dst").distinct()
     e = e.join(remaining, F.col("src") == F.col("node"), "left_semi")
     e = cut_lineage(e.join(remaining, F.col("dst") == F.col("node"), "left_semi"))
-    layers: list[DataFrame] = []
-    layer = 0
+    run, layer = new_run_dir(spark, "dependency_layers"), 0
     while True:
-        if layer >= max_rounds:
-            raise RuntimeError(f"dependency_layers: more than {max_rounds} rounds")
-        free = cut_lineage(remaining.join(e, F.col("node") == F.col("dst"), "left_anti"))
+        free = save_table(remaining.join(e, F.col("node") == F.col("dst"), "left_anti").select(
+            "node", F.lit(layer).alias("layer"), F.lit(False).alias("in_cycle")), f"{run}/layer-{layer}")
         if free.isEmpty():
             break
-        layers.append(free.select("node", F.lit(layer).alias("layer"), F.lit(False).alias("in_cycle")))
         remaining = cut_lineage(remaining.join(free, "node", "left_anti"))
         e = cut_lineage(e.join(free, F.col("src") == F.col("node"), "left_anti"))
         layer += 1
-    cyclic = remaining.select("node", F.lit(layer).alias("layer"), F.lit(True).alias("in_cycle"))
-    out = cyclic
-    for part in layers:
-        out = out.unionByName(part)
-    return out.withColumnRenamed("node", node_col)
+    save_table(remaining.select("node", F.lit(layer).alias("layer"), F.lit(True).alias("in_cycle")), f"{run}/cyclic")
+    return spark.read.schema(free.schema).parquet(f"{run}/*").withColumnRenamed("node", node_col)
 
 
 def hierarchy(df: DataFrame, id_col: str, parent_col: str, label_col: str,
-              order_cols: Sequence[str] | None = None, max_depth: int | None = None) -> DataFrame:
+              order_cols: Sequence[str] | None = None) -> DataFrame:
     """CONNECT BY from the roots (NULL parent): depth (root 1), the label path from
     the root, the root's label, a leaf flag and ``path_order``, the row's place in
     a depth-first walk that visits siblings in ``order_cols`` order.
 
-    A walk from a root that meets a cycle never ends, so a walk deeper than
-    ``max_depth`` (default: the row count) raises.
+    Depth is unbounded.  A walk that comes back to an id of its own path would
+    never end, and raises.
     """
+    spark = df.sparkSession
     order_cols = list(order_cols or [label_col, id_col])
     base = df.withColumn("__key", F.struct(*[F.col(c) for c in order_cols]))
-    limit = max_depth or df.count()
-    level = base.filter(F.col(parent_col).isNull()).select(
+    run, depth = new_run_dir(spark, "hierarchy"), 1
+    level = save_table(base.filter(F.col(parent_col).isNull()).select(
         "*", F.lit(1).alias("depth"), F.array(F.col(label_col)).alias("__path"),
-        F.array(F.col("__key")).alias("__sort"), F.col(label_col).alias("__top"))
-    level = cut_lineage(level)
-    levels = [level]
-    depth = 1
+        F.array(F.col("__key")).alias("__sort"), F.col(label_col).alias("__top"),
+        F.array(F.col(id_col)).alias("__ids"), F.lit(False).alias("__again")), f"{run}/level-1")
     while not level.isEmpty():
-        if depth >= limit:
-            raise RuntimeError("hierarchy: walk deeper than the row count; the data has a cycle")
+        if not level.filter("__again").isEmpty():
+            raise RuntimeError("hierarchy: a walk from a root comes back to its own path; the data has a cycle")
         depth += 1
         parents = level.select(F.col(id_col).alias("__pid"), F.col("__path").alias("__ppath"),
-                               F.col("__sort").alias("__psort"), F.col("__top").alias("__ptop"))
+                               F.col("__sort").alias("__psort"), F.col("__top").alias("__ptop"),
+                               F.col("__ids").alias("__pids"))
         children = base.join(parents, F.col(parent_col) == F.col("__pid"))
-        children = children.select(
+        level = save_table(children.select(
             *[F.col(c) for c in base.columns], F.lit(depth).alias("depth"),
             F.concat(F.col("__ppath"), F.array(F.col(label_col))).alias("__path"),
             F.concat(F.col("__psort"), F.array(F.col("__key"))).alias("__sort"),
-            F.col("__ptop").alias("__top"))
-        if depth % CHECKPOINT_EVERY == 0:
-            children = cut_lineage(children)
-        levels.append(children)
-        level = children
-    walked = levels[0]
-    for part in levels[1:]:
-        walked = walked.unionByName(part)
+            F.col("__ptop").alias("__top"), F.concat(F.col("__pids"), F.array(F.col(id_col))).alias("__ids"),
+            F.array_contains("__pids", F.col(id_col)).alias("__again")), f"{run}/level-{depth}")
+    walked = spark.read.schema(level.schema).parquet(f"{run}/*").drop("__ids", "__again")
     parents_ids = df.select(F.col(parent_col).alias("__m")).filter(F.col("__m").isNotNull()).distinct()
     walked = walked.join(parents_ids, F.col(id_col) == F.col("__m"), "left").withColumn(
         "is_leaf", F.when(F.col("__m").isNull(), 1).otherwise(0)).drop("__m")

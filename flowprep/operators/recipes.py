@@ -290,7 +290,7 @@ def vstack(*inputs: DataFrame) -> DataFrame:
 
 def minus(left: DataFrame, right: DataFrame) -> DataFrame:
     """Set difference with duplicates removed (SQL MINUS / EXCEPT DISTINCT)."""
-    return left.subtract(right)
+    return left.distinct().subtract(right.distinct())
 
 
 def sample_rows(df: DataFrame, key: str, seed: int | str, fraction: float) -> DataFrame:
@@ -317,11 +317,12 @@ def lateral_top_k(left: DataFrame, right: DataFrame, on: str | Sequence[str],
                   rank_column: str = "rank") -> DataFrame:
     """For each left key, its first ``k`` right rows in ``order`` (inner LATERAL ... LIMIT k).
 
-    Decorrelated as a rank filter over the right side restricted to left keys;
-    Spark applies the limit per group before the shuffle (WindowGroupLimit),
-    so a key with very many rows sends only ``k`` of them per partition.
+    Decorrelated as a rank filter over the right side, of which the left keys are
+    then kept.  The filter comes first, so that Spark applies it per group before
+    the shuffle (WindowGroupLimit) and a key with very many rows sends only ``k``
+    of them per partition.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    matched = right.join(left.select(*keys).distinct(), keys, "left_semi")
     w = Window.partitionBy(*keys).orderBy(*order_exprs(order))
-    return matched.withColumn(rank_column, F.row_number().over(w)).filter(F.col(rank_column) <= k)
+    top = right.withColumn(rank_column, F.row_number().over(w)).filter(F.col(rank_column) <= k)
+    return top.join(left.select(*keys).distinct(), keys, "left_semi")

@@ -8,6 +8,7 @@ severity: ``info``, ``warning``, ``error`` (and ``critical``).
 
 from __future__ import annotations
 
+from decimal import Decimal
 from typing import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -150,24 +151,52 @@ def equivalence(assets: DataFrame, source_columns: DataFrame, target_columns: Da
 # --- rows ----------------------------------------------------------------------------
 
 
-def diff_rows(source: DataFrame, target: DataFrame, keys: Sequence[str], compare: Sequence[str]) -> DataFrame:
+def diff_rows(source: DataFrame, target: DataFrame, keys: Sequence[str], compare: Sequence[str],
+              tolerance: Mapping[str, float] | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Keyed diff: ``missing`` (source only), ``extra`` (target only), ``changed`` with the sorted
-    names of differing columns (NULL equals NULL).  Both sides must be unique per key."""
+    names of differing columns (NULL equals NULL).  Both sides must be unique per key.
+
+    Numbers in a column with a ``tolerance`` are equal when they are at most that
+    far apart.  The columns in ``keep`` are added with both values, as s_ and t_.
+    """
+    tolerance = tolerance or {}
     s = source.select(*keys, *[F.col(c).alias(f"s_{c}") for c in compare], F.lit(True).alias("_s"))
     t = target.select(*keys, *[F.col(c).alias(f"t_{c}") for c in compare], F.lit(True).alias("_t"))
     j = s.join(t, list(keys), "full")
+
+    def same(c: str) -> Column:
+        a, b = F.col(f"s_{c}"), F.col(f"t_{c}")
+        if c not in tolerance:
+            return a.eqNullSafe(b)
+        # As a decimal, the tolerance is exact against decimal columns.
+        near = F.abs(a - b) <= F.lit(Decimal(str(tolerance[c])))
+        return a.eqNullSafe(b) | F.coalesce(near, F.lit(False))
+
     changed = F.array_sort(F.filter(
-        F.array(*[F.when(~F.col(f"s_{c}").eqNullSafe(F.col(f"t_{c}")), F.lit(c)) for c in compare]),
-        lambda x: x.isNotNull()))
+        F.array(*[F.when(~same(c), F.lit(c)) for c in compare]), lambda x: x.isNotNull()))
     kind = (F.when(F.col("_t").isNull(), F.lit("missing"))
             .when(F.col("_s").isNull(), F.lit("extra"))
             .when(F.size(changed) > 0, F.lit("changed")))
     out = j.select(*keys, kind.alias("diff"),
                    F.when(F.col("_s").isNotNull() & F.col("_t").isNotNull(), changed)
-                   .otherwise(F.array().cast("array<string>")).alias("changed_columns"))
+                   .otherwise(F.array().cast("array<string>")).alias("changed_columns"),
+                   *[F.col(f"{side}_{c}") for c in keep for side in "st"])
     return out.filter(F.col("diff").isNotNull())
 
 
+def diff_copies(source: DataFrame, target: DataFrame) -> DataFrame:
+    """Keyless diff: every distinct row whose number of copies differs, with both counts.
+
+    Each side is counted before the two meet, so repeats cost nothing in the
+    shuffle.  NULL equals NULL and NaN equals NaN.
+    """
+    sides = [df.withColumns({"source_rows": F.lit(a).cast("bigint"), "target_rows": F.lit(1 - a).cast("bigint")})
+             for df, a in ((source, 1), (target.select(*source.columns), 0))]
+    counted = sides[0].unionByName(sides[1]).groupBy(*source.columns).agg(
+        F.sum("source_rows").alias("source_rows"), F.sum("target_rows").alias("target_rows"))
+    return counted.filter("source_rows <> target_rows")
+
+
 def dangling_references(child: DataFrame, column: str, parent: DataFrame, key: str, relation: str) -> DataFrame:
     """Child values with no parent row, and how many child rows hold each.
 
@@ -331,9 +360,14 @@ def grade(score: Column) -> Column:
 
 
 def pattern_score(df: DataFrame, text: str, by: Sequence[str], count_name: str = "items",
-                  rules: Sequence[tuple[str, str, int]] = SQL_RISK_RULES, **kwargs) -> DataFrame:
-    """Per group: item count, ``max(0, 100 - mean penalty)`` (100 with no items) and a grade."""
-    scored = df.withColumn("__penalty", risk_penalty(F.col(text), rules, **kwargs))
-    out = scored.groupBy(*by).agg(F.count(F.lit(1)).alias(count_name), F.avg("__penalty").alias("__mean"))
+                  rules: Sequence[tuple[str, str, int]] = SQL_RISK_RULES, counts: Column | None = None,
+                  **kwargs) -> DataFrame:
+    """Per group: item count, ``max(0, 100 - mean penalty)`` (100 with no items) and a grade.
+
+    ``counts`` tells which rows are items; groups without any keep their row.
+    """
+    counts = F.lit(True) if counts is None else counts
+    scored = df.withColumn("__penalty", F.when(counts, risk_penalty(F.col(text), rules, **kwargs)))
+    out = scored.groupBy(*by).agg(F.count("__penalty").alias(count_name), F.avg("__penalty").alias("__mean"))
     score = F.greatest(F.lit(0.0), F.lit(100.0) - F.coalesce(F.col("__mean"), F.lit(0.0)))
     return out.select(*by, count_name, score.alias("score")).withColumn("grade", grade(F.col("score")))

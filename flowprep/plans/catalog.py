@@ -95,9 +95,9 @@ def pii_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pattern_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Migration-risk score and grade of each project's SQL recipes."""
-    sql = assets(spark, data_dir).filter(F.col("type") == "recipe.sql")
-    return reconcile.pattern_score(sql, "payload", ["project"], count_name="sql_recipes")
+    """Migration-risk score and grade of each project's SQL recipes; a project without any scores 100."""
+    return reconcile.pattern_score(assets(spark, data_dir), "payload", ["project"], count_name="sql_recipes",
+                                   counts=F.col("type") == "recipe.sql")
 
 
 # --- fingerprints and overlaps -------------------------------------------------------
@@ -180,6 +180,13 @@ def dependency_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.dependency_layers(a.select(F.col("asset_id").alias("node")), graph.lineage_edges(a))
 
 
+def dependency_layer_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assets of each type per layer of the lineage graph: the size of each migration wave."""
+    types = assets(spark, data_dir).select(F.col("asset_id").alias("node"), "type")
+    return dependency_layers(spark, data_dir).join(types, "node").groupBy("layer", "type").agg(
+        F.bool_or("in_cycle").alias("in_cycle"), F.count(F.lit(1)).alias("assets"))
+
+
 def lineage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upstream and downstream impact sets of every current dataset."""
     a = assets(spark, data_dir)
@@ -328,9 +335,9 @@ def _rule(p: str) -> str:
 
 PATTERN_SCORE_SQL = f"""
 WITH r AS (
-    SELECT project, COALESCE(payload, '') AS p FROM {_CURRENT_ASSETS} WHERE type = 'recipe.sql'),
+    SELECT project, type = 'recipe.sql' AS sql, COALESCE(payload, '') AS p FROM {_CURRENT_ASSETS}),
 s AS (
-    SELECT project,
+    SELECT project, CASE WHEN sql THEN
         (CASE WHEN regexp_matches(p, '{_rule("cursor")}', 'is') THEN 20 ELSE 0 END
        + CASE WHEN regexp_matches(p, '(^|{_W})begin{_W}(.*{_W})?end({_W}|$)', 'is') THEN 20 ELSE 0 END
        + CASE WHEN regexp_matches(p, '{_rule(r"connect\s+by")}', 'is') THEN 15 ELSE 0 END
@@ -342,13 +349,13 @@ s AS (
        + CASE WHEN regexp_matches(p, '{_rule("pivot")}', 'is') THEN 5 ELSE 0 END
        + CASE WHEN regexp_matches(p, '{_rule("unpivot")}', 'is') THEN 5 ELSE 0 END
        + CASE WHEN regexp_matches(p, '{_rule("rownum")}', 'is') THEN 5 ELSE 0 END
-       + CASE WHEN len(string_split(p, chr(10))) > 200 THEN 10 ELSE 0 END) AS penalty
+       + CASE WHEN len(string_split(p, chr(10))) > 200 THEN 10 ELSE 0 END) END AS penalty
     FROM r)
-SELECT project, COUNT(*) AS sql_recipes, greatest(0.0, 100.0 - AVG(penalty)) AS score,
-       CASE WHEN greatest(0.0, 100.0 - AVG(penalty)) >= 90 THEN 'A'
-            WHEN greatest(0.0, 100.0 - AVG(penalty)) >= 75 THEN 'B'
-            WHEN greatest(0.0, 100.0 - AVG(penalty)) >= 60 THEN 'C'
-            WHEN greatest(0.0, 100.0 - AVG(penalty)) >= 40 THEN 'D' ELSE 'F' END AS grade
+SELECT project, COUNT(penalty) AS sql_recipes, greatest(0.0, 100.0 - COALESCE(AVG(penalty), 0)) AS score,
+       CASE WHEN greatest(0.0, 100.0 - COALESCE(AVG(penalty), 0)) >= 90 THEN 'A'
+            WHEN greatest(0.0, 100.0 - COALESCE(AVG(penalty), 0)) >= 75 THEN 'B'
+            WHEN greatest(0.0, 100.0 - COALESCE(AVG(penalty), 0)) >= 60 THEN 'C'
+            WHEN greatest(0.0, 100.0 - COALESCE(AVG(penalty), 0)) >= 40 THEN 'D' ELSE 'F' END AS grade
 FROM s GROUP BY project
 """
 

@@ -34,10 +34,10 @@ def load_table_append(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def copy_dataset_verified(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Copy all declared columns of the orders to a new target and verify both counts."""
+    """Copy all declared columns of the orders to the target by overwrite and verify both counts."""
     orders = read_dataset(spark, data_dir, "erp_orders")
     target = new_run_dir(spark, "erp_orders_copy", out_dir)
-    return incremental.copy_dataset(orders, target, "erp_orders", orders.columns)
+    return incremental.copy_dataset(orders, target, "erp_orders", orders.columns, mode="overwrite")
 
 
 def read_csv_inferred(spark: SparkSession, csv_path: str) -> DataFrame:
@@ -49,6 +49,7 @@ def export_csv(df: DataFrame, path: str) -> None:
     """Headered CSV export: quoted where needed, NULL as an empty field, ISO dates."""
     (df.write.mode("errorifexists").option("header", True).option("escape", '"').option("nullValue", "")
      .option("emptyValue", '""').option("dateFormat", "yyyy-MM-dd")
+     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 

@@ -97,7 +97,7 @@ def customer_360_view(customers: DataFrame, orders: DataFrame, sessions: DataFra
                       as_of: dt.date = AS_OF, orders_since: dt.date = ORDERS_SINCE,
                       sessions_since: dt.date = SESSIONS_SINCE) -> DataFrame:
     """One row per customer whose status is set and not 'D', with recent order totals,
-    categories, recent session count, labels and revenue rank within region."""
+    categories, recent session count and labels."""
     recent = orders.filter(F.col("order_date") >= _lit_date(orders_since))
     order_stats = recent.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("total_orders"),
@@ -108,7 +108,7 @@ def customer_360_view(customers: DataFrame, orders: DataFrame, sessions: DataFra
                       .groupBy(F.col("user_id").alias("customer_id")).agg(F.count(F.lit(1)).alias("web_sessions")))
     live = customers.filter(F.col("status").isNotNull() & (F.col("status") != "D"))
     j = live.join(order_stats, "customer_id", "left").join(session_counts, "customer_id", "left")
-    view = j.select(
+    return j.select(
         "customer_id",
         F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("full_name"),
         F.coalesce(F.col("email"), F.lit("unknown@company.com")).alias("email"),
@@ -123,12 +123,20 @@ def customer_360_view(customers: DataFrame, orders: DataFrame, sessions: DataFra
         F.when(F.size("cats") > 0, F.array_join("cats", ", ")).alias("product_categories"),
         "region",
     )
+
+
+def with_region_rank(view: DataFrame) -> DataFrame:
+    """Add each customer's place by revenue within its region."""
     ranked = number_rows(view, [F.col("lifetime_revenue").desc(), F.col("customer_id").asc()],
                          out="region_rank", partition_by=["region"])
     return ranked.withColumn("region_rank", F.col("region_rank").cast("int"))
 
 
 def _c360(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_region_rank(_unranked_c360(spark, data_dir))
+
+
+def _unranked_c360(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_360_view(read_dataset(spark, data_dir, "crm_customers"),
                              read_dataset(spark, data_dir, "erp_orders"),
                              read_dataset(spark, data_dir, "web_sessions"))
@@ -157,15 +165,15 @@ def high_value_customers(spark: SparkSession, data_dir: str, out_dir: str | None
 def ranked_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """RANK of lifetime revenue (ascending) within region; equal revenues share a rank."""
     view = _c360(spark, data_dir)
-    dense = number_rows(view, [F.col("lifetime_revenue").asc(), F.col("customer_id").asc()],
-                        out="__pos", partition_by=["region"])
-    # RANK = position of the first row holding the same (region, revenue).
-    firsts = dense.groupBy("region", "lifetime_revenue").agg(F.min("__pos").alias("revenue_rank"))
-    ranked = dense.alias("d").join(
-        firsts.alias("f"),
-        F.col("d.region").eqNullSafe(F.col("f.region")) & (F.col("d.lifetime_revenue") == F.col("f.lifetime_revenue")))
-    out = ranked.select(*[F.col(f"d.{c}") for c in ["customer_id", "region"] + C360_COLUMNS[1:]],
-                        F.col("f.revenue_rank").cast("int").alias("revenue_rank"))
+    # The region rank counts down from the largest revenue, so it gives the rank from below as well:
+    # customers of the region, less the last place among equal revenues, plus 1.
+    ties = view.groupBy("region", "lifetime_revenue").agg(F.max("region_rank").alias("last"))
+    sizes = view.groupBy("region").agg(F.max("region_rank").alias("n"))
+    ranks = ties.alias("t").join(sizes.alias("s"), F.col("t.region").eqNullSafe(F.col("s.region"))).select(
+        "t.region", "t.lifetime_revenue", (F.col("n") - F.col("last") + 1).cast("int").alias("revenue_rank"))
+    ranked = view.alias("d").join(ranks.alias("f"), F.col("d.region").eqNullSafe(F.col("f.region"))
+                                  & (F.col("d.lifetime_revenue") == F.col("f.lifetime_revenue")))
+    out = ranked.select(*[F.col(f"d.{c}") for c in ["customer_id", "region"] + C360_COLUMNS[1:]], "f.revenue_rank")
     return save_table(out, new_run_dir(spark, "ranked_customers", out_dir))
 
 
@@ -208,7 +216,7 @@ FEATURE_COLUMNS = ["customer_id", "full_name", "email", "total_orders", "lifetim
 
 def customer_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Customer features with RFM scores, written as a table and to the model-training folder."""
-    feats = rfm_features(_c360(spark, data_dir)).select(*FEATURE_COLUMNS)
+    feats = rfm_features(_unranked_c360(spark, data_dir)).select(*FEATURE_COLUMNS)
     run = new_run_dir(spark, "customer_features", out_dir)
     table = save_table(feats, f"{run}/customer_features")
     table.write.mode("errorifexists").parquet(f"{run}/model_training_data")
@@ -220,11 +228,14 @@ def customer_features(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def listagg_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: its orders' categories in code-point order joined by ', ', and the order count."""
-    orders = read_dataset(spark, data_dir, "erp_orders")
-    return orders.groupBy("customer_id").agg(
-        F.expr("listagg(product_category, ', ') WITHIN GROUP (ORDER BY product_category)").alias("categories"),
-        F.count(F.lit(1)).alias("order_count"),
-    )
+    # Orders are counted per category first: a customer with very many of them is a few counted rows.
+    counted = read_dataset(spark, data_dir, "erp_orders").groupBy("customer_id", "product_category").agg(
+        F.count(F.lit(1)).alias("n"))
+    categories = F.array_sort(F.collect_list(F.when(
+        F.col("product_category").isNotNull(), F.struct("product_category", "n"))))
+    each = F.flatten(F.transform(categories, lambda c: F.array_repeat(c["product_category"], c["n"].cast("int"))))
+    return counted.groupBy("customer_id").agg(
+        F.when(F.size(categories) > 0, F.array_join(each, ", ")).alias("categories"), F.sum("n").alias("order_count"))
 
 
 def order_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,6 +262,55 @@ def pivot_discover_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return recipes.pivot_discover(orders, "payment_method", "*", "COUNT", ["warehouse_id"])
 
 
+PAYMENT_METHODS = ["CARD", "PAYPAL", "BANK_TRANSFER", "INVOICE", "CASH", "GIFT_CARD"]
+
+
+def pivot_listed_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per warehouse with one count column for each payment method of a fixed list."""
+    orders = read_dataset(spark, data_dir, "erp_orders")
+    return recipes.pivot(orders, "payment_method", "*", "COUNT", PAYMENT_METHODS, ["warehouse_id"])
+
+
+def rank_warehouse_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order's place by amount within its warehouse, by all five ranking functions.
+
+    Row numbers come from a range-partitioned numbering; the ranks follow from
+    the places of equal amounts, so a warehouse with very many orders is never
+    one task.
+    """
+    orders = read_dataset(spark, data_dir, "erp_orders").select("order_id", "warehouse_id", "total_amount")
+    numbered = number_rows(orders, ["total_amount", "order_id"], out="row_number", partition_by=["warehouse_id"])
+    amounts = numbered.groupBy("warehouse_id", "total_amount").agg(
+        F.min("row_number").alias("rank"), F.max("row_number").alias("upto"))
+    amounts = number_rows(amounts, ["total_amount"], out="dense_rank", partition_by=["warehouse_id"])
+    sizes = numbered.groupBy("warehouse_id").agg(F.count(F.lit(1)).alias("n"))
+    o, a, s = numbered.alias("o"), amounts.alias("a"), sizes.alias("s")
+    placed = o.join(a, F.col("o.warehouse_id").eqNullSafe(F.col("a.warehouse_id"))
+                    & F.col("o.total_amount").eqNullSafe(F.col("a.total_amount")))
+    placed = placed.join(s, F.col("o.warehouse_id").eqNullSafe(F.col("s.warehouse_id")))
+    return placed.select(
+        "o.order_id", "o.warehouse_id", "o.total_amount",
+        *[F.col(c).cast("int").alias(c) for c in ("row_number", "rank", "dense_rank")],
+        F.when(F.col("n") > 1, (F.col("rank") - 1) / (F.col("n") - 1)).otherwise(0.0).alias("percent_rank"),
+        (F.col("upto") / F.col("n")).alias("cume_dist"))
+
+
+def shift_login_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's last login moved by months, days, hours and minutes, in UTC."""
+    from flowprep.functions import date_shift
+
+    login = F.col("last_login")
+    # UTC has no clock changes, so days are hours there, and months the days between two dates.
+    shifted = {"plus_30_days": (30 * 24, "hour"), "plus_36_hours": (36, "hour"), "minus_90_minutes": (-90, "minute")}
+    columns = {name: date_shift(login, n, unit) for name, (n, unit) in shifted.items()}
+    day = utc_date(login)
+    for name, n in (("plus_1_month", 1), ("minus_1_month", -1)):
+        moved = F.datediff(F.add_months(day, n), day)
+        columns[name] = date_shift(login, moved * 24, "hour")
+    return read_dataset(spark, data_dir, "crm_customers").select(
+        "customer_id", *[c.alias(name) for name, c in columns.items()])
+
+
 TOP_ORDER = [{"column": "total_amount", "direction": "DESC", "nulls": "LAST"}, {"column": "order_id"}]
 
 
@@ -445,6 +505,27 @@ SELECT warehouse_id,
 FROM erp_orders WHERE payment_method IS NOT NULL GROUP BY warehouse_id
 """
 
+PIVOT_LISTED_PAYMENTS_SQL = "SELECT warehouse_id, " + ", ".join(
+    f"COUNT(*) FILTER (WHERE payment_method = '{m}') AS \"{m}\"" for m in PAYMENT_METHODS
+) + " FROM erp_orders GROUP BY warehouse_id"
+
+RANK_WAREHOUSE_ORDERS_SQL = """
+SELECT order_id, warehouse_id, total_amount,
+       CAST(row_number() OVER (PARTITION BY warehouse_id ORDER BY total_amount NULLS FIRST, order_id) AS INT) AS row_number,
+       CAST(rank() OVER w AS INT) AS rank, CAST(dense_rank() OVER w AS INT) AS dense_rank,
+       percent_rank() OVER w AS percent_rank, cume_dist() OVER w AS cume_dist
+FROM erp_orders WINDOW w AS (PARTITION BY warehouse_id ORDER BY total_amount NULLS FIRST)
+"""
+
+# 30 days are counted in microseconds here: DuckDB takes them and one month for the same interval.
+SHIFT_LOGIN_TIMES_SQL = """
+WITH l AS (SELECT customer_id, timezone('UTC', last_login) AS t FROM crm_customers)
+SELECT customer_id, timezone('UTC', make_timestamp(epoch_us(t) + 30 * 86400000000)) AS plus_30_days,
+       timezone('UTC', t + INTERVAL 36 HOUR) AS plus_36_hours, timezone('UTC', t - INTERVAL 90 MINUTE) AS minus_90_minutes,
+       timezone('UTC', t + INTERVAL 1 MONTH) AS plus_1_month, timezone('UTC', t - INTERVAL 1 MONTH) AS minus_1_month
+FROM l
+"""
+
 TOP_ORDERS_LATERAL_SQL = """
 SELECT c.customer_id, t.order_id, t.total_amount, CAST(t.rank AS INT) AS rank
 FROM crm_customers c, LATERAL (

@@ -50,6 +50,26 @@ def latest_session_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_versions(_sessions(spark, data_dir))
 
 
+def sessions_from_events(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions of each user: a pause of ``gap_minutes`` or more starts a new one.
+
+    ``session_window`` merges a user's events to sessions before the shuffle and
+    again after it, so a very active user is as many rows as it has sessions.
+    """
+    used = events.filter("user_id is not null and ts is not null").select("user_id", "event_id", "ts").distinct()
+    window = F.session_window("ts", f"{gap_minutes} minutes")
+    return used.groupBy("user_id", window).agg(
+        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
+        F.count_distinct("event_id").alias("events")).select(
+        "user_id", "session_start", "session_end", F.to_date("session_start").alias("session_date"), "events",
+        F.floor(F.timestamp_diff("MICROSECOND", "session_start", "session_end") / 1_000_000).alias("duration_seconds"))
+
+
+def events_sessionized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions derived from the raw events."""
+    return sessions_from_events(spark.read.parquet(f"{data_dir}/events.parquet"))
+
+
 def session_routes() -> list:
     """Routes in order: bots, anonymous sessions, converted sessions."""
     return [
@@ -173,7 +193,20 @@ SESSIONS_SINCE_MARK_SQL = "SELECT * FROM web_sessions WHERE loaded_at > TIMESTAM
 
 ALL_SESSIONS_SQL = "SELECT * FROM web_sessions"
 
+EVENTS_SESSIONIZED_SQL = """
+WITH e AS (
+    SELECT user_id, ts, event_id, CASE WHEN ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) < INTERVAL 30 MINUTE
+                                       THEN 0 ELSE 1 END AS fresh
+    FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+s AS (SELECT *, SUM(fresh) OVER (PARTITION BY user_id ORDER BY ts RANGE UNBOUNDED PRECEDING) AS k FROM e)
+SELECT user_id, MIN(ts) AS session_start, MAX(ts) AS session_end, CAST(MIN(ts) AS DATE) AS session_date,
+       COUNT(DISTINCT event_id) AS events,
+       CAST(floor(epoch_us(MAX(ts)) / 1000000.0 - epoch_us(MIN(ts)) / 1000000.0) AS BIGINT) AS duration_seconds
+FROM s GROUP BY user_id, k
+"""
+
 DUCKDB_SQL = {
+    "events_sessionized": (events_sessionized, EVENTS_SESSIONIZED_SQL),
     "user_activity_streaks": (user_activity_streaks, USER_ACTIVITY_STREAKS_SQL),
     "distinct_sessions": (distinct_sessions, DISTINCT_SESSIONS_SQL),
     "latest_session_version": (latest_session_version, LATEST_SESSION_VERSION_SQL),

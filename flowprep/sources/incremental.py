@@ -20,9 +20,10 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
-from typing import Any, Sequence
+from typing import Any, Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,10 +69,17 @@ def read_state(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(_STATE_SCHEMA).parquet(path)
 
 
-def stored_mark(spark: SparkSession, target: str) -> str | None:
-    """The last committed mark, as text (ISO form for timestamps), or None."""
-    row = read_state(spark, target).agg(F.max("new_mark")).first()
-    return None if row is None else row[0]
+def mark_table(spark: SparkSession, target: str, dtype: T.DataType) -> DataFrame:
+    """The target's high-water mark: one row (mark), typed like its column; NULL before the first batch.
+
+    Marks are compared as values of that type, never as text.
+    """
+    return read_state(spark, target).agg(F.max(_from_mark(F.col("new_mark"), dtype)).alias("mark"))
+
+
+def stored_mark(spark: SparkSession, target: str, dtype: T.DataType) -> str | None:
+    """The committed mark in the form in which the state log keeps it, or None."""
+    return mark_table(spark, target, dtype).select(_to_mark(F.col("mark"), dtype)).first()[0]
 
 
 @dataclass(frozen=True)
@@ -86,22 +94,16 @@ class PendingBatch:
 
 
 def _to_mark(c: F.Column, dtype: T.DataType) -> F.Column:
-    """Mark text whose string order is the value order, independent of the session zone."""
+    """Text that gives the value back exactly, independent of the session's time zone."""
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.lpad(F.unix_micros(c.cast("timestamp")).cast("string"), 20, "0")
-    if isinstance(dtype, T.DateType):
-        return F.date_format(c, "yyyy-MM-dd")
-    if isinstance(dtype, T.IntegralType):
-        return F.lpad(c.cast("string"), 20, "0")
+        return F.unix_micros(c.cast("timestamp")).cast("string")
     return c.cast("string")
 
 
-def _from_mark(text: str, dtype: T.DataType) -> F.Column:
-    if isinstance(dtype, T.TimestampType):
-        return F.timestamp_micros(F.lit(int(text)))
-    if isinstance(dtype, T.TimestampNTZType):
-        return F.timestamp_micros(F.lit(int(text))).cast("timestamp_ntz")
-    return F.lit(text).cast(dtype)
+def _from_mark(text: F.Column, dtype: T.DataType) -> F.Column:
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.timestamp_micros(text.cast("bigint")).cast(dtype)
+    return text.cast(dtype)
 
 
 def write_increment(source: DataFrame, target: str, column: str, keys: Sequence[str] | None = None,
@@ -114,23 +116,21 @@ def write_increment(source: DataFrame, target: str, column: str, keys: Sequence[
     ``tie_order`` ascending, NULLs first) is kept.
     """
     spark = source.sparkSession
-    old = stored_mark(spark, target)
     dtype = source.schema[column].dataType
-    if isinstance(dtype, T.IntegralType) and source.filter(F.col(column) < 0).limit(1).count():
-        raise ValueError("integer marks must not be negative")
-    batch = incremental_read(source, column, None if old is None else _from_mark(old, dtype))
+    old = stored_mark(spark, target, dtype)
+    batch = incremental_read(source, column, None if old is None else _from_mark(F.lit(old), dtype))
     new_row = batch.agg(F.max(F.col(column)).alias("m")).select(_to_mark(F.col("m"), dtype)).first()
     new = None if new_row is None else new_row[0]
     if new is None:
         return None
-    batch = batch.filter(F.col(column) <= _from_mark(new, dtype))
+    batch = batch.filter(F.col(column) <= _from_mark(F.lit(new), dtype))
     if keys:
         others = [c for c in (tie_order or source.columns) if c not in keys and c != column]
         batch = distinct_on(batch, keys, [F.col(column).desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in others]])
     path = f"{target.rstrip('/')}/data/attempt-{uuid.uuid4().hex}"
-    batch.write.mode("errorifexists").parquet(path)
-    rows = batch.count()
-    return PendingBatch(target, old, new, path, rows)
+    counted = Observation()
+    batch.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+    return PendingBatch(target, old, new, path, counted.get["rows"])
 
 
 def commit_increment(spark: SparkSession, pending: PendingBatch) -> None:
@@ -171,19 +171,29 @@ def read_target(spark: SparkSession, target: str, schema: T.StructType | str, co
     return data
 
 
+def _rows(df: Callable[[], DataFrame]) -> int | None:
+    """The number of rows; None when they cannot be counted."""
+    try:
+        return df().count()
+    except PySparkException:
+        return None
+
+
 def copy_dataset(source: DataFrame, target_path: str, dataset: str, columns: Sequence[str] | None = None,
-                 tolerance: float = 0.0) -> DataFrame:
-    """Extract the declared columns, load them to a new target folder and verify both counts.
+                 tolerance: float = 0.0, mode: str = "errorifexists") -> DataFrame:
+    """Extract the declared columns, load them to the target folder and verify both counts.
 
-    The target count is taken from the written files, never from the input.
+    ``mode`` is Spark's: ``overwrite`` replaces what the target holds and
+    ``append`` adds to it.  The target count is taken from the written files,
+    never from the input.  A count that cannot be taken is NULL and never
+    matches.
     """
     spark = source.sparkSession
     data = source.select(*columns) if columns else source
-    data.write.mode("errorifexists").parquet(target_path)
-    source_rows = data.count()
-    target_rows = spark.read.parquet(target_path).count()
-    counts = spark.createDataFrame([(dataset, source_rows, target_rows)],
-                                   "dataset string, source_rows bigint, target_rows bigint")
+    data.write.mode(mode).parquet(target_path)
+    counts = spark.createDataFrame(
+        [(dataset, _rows(lambda: data), _rows(lambda: spark.read.parquet(target_path)))],
+        "dataset string, source_rows bigint, target_rows bigint")
     from flowprep.operators.reconcile import count_status
 
     return counts.select(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flowprep import functions as fx
 from flowprep.operators import graph, matching, prepare, recipes, reconcile, upsert, windows
-from flowprep.sources import incremental
+from flowprep.sources import incremental, io
 from flowprep.sources.schema import DeclaredColumn, conform_schema, spark_type
 
 
@@ -463,3 +463,113 @@ def test_decimal_column_against_fraction(spark):
     df = spark.createDataFrame([(Decimal("250.49"),), (Decimal("250.50"),)], "a decimal(12,2)")
     out = recipes.filter_rows(df, [{"column": "a", "operator": ">=", "value": "250.5"}])
     assert [r.a for r in out.collect()] == [Decimal("250.50")]
+
+
+# --- behaviour on rows that the sample data lacks ----------------------------------------
+
+
+def test_hierarchy_has_no_depth_limit(spark):
+    schema = "id int, mgr int, name string"
+    one = graph.hierarchy(spark.createDataFrame([(1, None, "a")], schema), "id", "mgr", "name").collect()
+    assert [(r.id, r.depth, r.hierarchy_path, r.is_leaf, r.path_order) for r in one] == [(1, 1, "/a", 1, 1)]
+    chain = spark.createDataFrame([(i, i - 1 or None, f"n{i}") for i in range(1, 13)], schema)
+    deep = graph.hierarchy(chain, "id", "mgr", "name")
+    assert {r.id: r.depth for r in deep.collect()} == {i: i for i in range(1, 13)}
+
+
+def test_reachable_upstream_and_impact_agree(spark):
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "b"), ("x", "c")], "src string, dst string")
+    seeds = spark.createDataFrame([("b",), ("a",), ("alone",)], "seed string")
+    up = {(r.seed, r.node, r.hops) for r in graph.reachable(edges, seeds, direction="upstream").collect()}
+    assert up == {("b", "a", 1), ("b", "c", 1), ("b", "b", 2), ("b", "x", 2)}
+    impact = {r.seed: (r.upstream_ids, r.downstream_ids) for r in graph.impact(edges, seeds).collect()}
+    assert impact == {"b": (["a", "b", "c", "x"], ["b", "c"]), "a": ([], ["b", "c"]), "alone": ([], [])}
+
+
+@pytest.mark.parametrize("dtype, values", [
+    ("decimal(6,1)", [Decimal("9.0"), Decimal("10.0"), Decimal("100.5")]),
+    ("double", [-2.5, 9.0, 1e10]),
+    ("int", [-7, 3, 20]),
+    ("date", [dt.date(1950, 1, 1), dt.date(1999, 12, 31), dt.date(2024, 1, 1)]),
+    ("timestamp", [dt.datetime(1950, 1, 1, 5), dt.datetime(1969, 12, 31, 23, 59, 59, 999999), dt.datetime(2024, 1, 1)]),
+])
+def test_marks_are_compared_as_values(spark, tmp_path, dtype, values):
+    target, schema = f"{tmp_path}/target", f"m {dtype}, v int"
+    for upto in (1, 2, 2, 3, 3):
+        source = spark.createDataFrame([(m, i) for i, m in enumerate(values[:upto])], schema)
+        incremental.incremental_load(source, target, "m")
+    assert sorted(r.v for r in incremental.read_target(spark, target, schema).collect()) == [0, 1, 2]
+    marks = incremental.mark_table(spark, target, source.schema["m"].dataType).collect()
+    assert [r.mark for r in marks] == [values[-1]]
+
+
+def test_copy_dataset_overwrites_and_reports_counts_it_cannot_take(spark, tmp_path, monkeypatch):
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "id int, s string")
+    for _ in range(2):
+        got = incremental.copy_dataset(rows, f"{tmp_path}/copy", "rows", ["id"], mode="overwrite").first()
+        assert (got.source_rows, got.target_rows, got["match"], got.status) == (2, 2, True, "info")
+    assert spark.read.parquet(f"{tmp_path}/copy").columns == ["id"]
+    assert incremental._rows(lambda: spark.read.parquet(f"{tmp_path}/absent")) is None
+
+
+def test_json_get_reads_valid_json_only(spark):
+    texts = ['{"type":"a"}', '{"type":"a"} trailing', "{'type':'a'}", "", None, '{"type":null}', "[1]"]
+    got = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, j string").select(
+        "i", fx.json_get("j", "type").alias("t")).collect()
+    assert {r.i: r.t for r in got} == {0: "a", 1: None, 2: None, 3: None, 4: None, 5: None, 6: None}
+
+
+def test_pattern_score_keeps_groups_without_items(spark):
+    rows = [("p", "recipe.sql", "x CURSOR y"), ("p", "dataset", "CURSOR"), ("q", "dataset", None), ("r", "recipe.sql", None)]
+    df = spark.createDataFrame(rows, "project string, type string, payload string")
+    got = reconcile.pattern_score(df, "payload", ["project"], counts=F.col("type") == "recipe.sql").collect()
+    assert {r.project: (r["items"], r.score, r.grade) for r in got} == {
+        "p": (1, 80.0, "B"), "q": (0, 100.0, "A"), "r": (1, 100.0, "A")}
+
+
+def test_csv_keeps_microseconds_and_partitioned_tables_all_rows(spark, tmp_path):
+    rows = [(dt.datetime(2024, 5, 1, 10, 0, 0, 123456), "a, \"b\"\nc", 1), (None, None, 2), (dt.datetime(1999, 1, 1), "", None)]
+    df = spark.createDataFrame(rows, "t timestamp, s string, part int")
+    io.write_csv(df.drop("s"), f"{tmp_path}/csv")
+    assert bag(io.read_csv(spark, f"{tmp_path}/csv", schema="t timestamp, part int")) == bag(df.drop("s"))
+    assert bag(io.write_partitioned(df, f"{tmp_path}/parts", ["part"]).select("t", "s", "part")) == bag(df)
+
+
+def test_date_shift_keeps_the_time_of_day(spark):
+    df = spark.createDataFrame([(dt.datetime(2024, 1, 31, 10, 15, 0, 5), dt.date(2024, 1, 31))], "t timestamp, d date")
+    got = df.select(
+        fx.date_shift("t", 1, "month").alias("month"), fx.date_shift("t", -1, "day").alias("day"),
+        fx.date_shift("t", 36, "hours").alias("hours"), fx.date_shift("t", -90, "minutes").alias("minutes"),
+        fx.date_shift("d", 1, "month").alias("date_month"), fx.date_shift("d", 2, "weeks").alias("date_weeks")).first()
+    assert got.month == dt.datetime(2024, 2, 29, 10, 15, 0, 5) and got.day == dt.datetime(2024, 1, 30, 10, 15, 0, 5)
+    assert got.hours == dt.datetime(2024, 2, 1, 22, 15, 0, 5) and got.minutes == dt.datetime(2024, 1, 31, 8, 45, 0, 5)
+    assert (got.date_month, got.date_weeks) == (dt.date(2024, 2, 29), dt.date(2024, 2, 14))
+
+
+def test_small_helpers(spark):
+    df = spark.createDataFrame([(None, "7.5", 4, 0), (3, "x", 4, 2)], "a int, s string, n int, d int")
+    got = df.select(fx.nvl("a", 9).alias("nvl"), fx.to_number("s").alias("num"), fx.cast_as("s", "int", safe=True).alias("cast"),
+                    fx.safe_ratio("n", "d").alias("ratio"),
+                    fx.case_bands([(F.col("a") > 5, "high"), (F.col("a") > 1, "mid")], "none").alias("band"),
+                    fx.as_of("2024-01-01T00:00:00Z").alias("now")).collect()
+    assert [(r.nvl, r.num, r.cast, r.ratio, r.band) for r in got] == [(9, 7.5, None, None, "none"), (3, None, None, 2.0, "mid")]
+    assert {r.now for r in got} == {dt.datetime(2024, 1, 1)}
+    other = spark.createDataFrame([(3, "z")], "a int, w string")
+    assert [tuple(r) for r in recipes.lookup_join(df, other, "a").select("a", "w").collect()] == [(3, "z")]
+
+
+def test_window_rank_functions(spark):
+    df = spark.createDataFrame([("g", 1), ("g", 2), ("g", 2), ("g", 5)], "k string, v int")
+    want = {"ROW_NUMBER": [1, 2, 3, 4], "RANK": [1, 2, 2, 4], "DENSE_RANK": [1, 2, 2, 3],
+            "PERCENT_RANK": [0, 1 / 3, 1 / 3, 1], "CUME_DIST": [0.25, 0.75, 0.75, 1]}
+    for name, values in want.items():
+        out = recipes.window_rank(df, name, ["k"], ["v"], "r").collect()
+        assert sorted(r.r for r in out) == pytest.approx(values)
+
+
+def test_read_table_and_overwriting_a_table(spark, tmp_path):
+    name = f"items_{tmp_path.name.replace('-', '_')}"
+    for rows, mode, total in (([(1, "a")], "overwrite", 1), ([(2, "b"), (3, "c")], "overwrite", 2), ([(4, "d")], "append", 3)):
+        io.load_table(spark.createDataFrame(rows, "id int, s string"), name, mode, path=f"{tmp_path}/{name}")
+        assert io.read_table(spark, name, ["id"]).count() == total
+    spark.sql(f"DROP TABLE {name}")
