@@ -165,23 +165,57 @@ def overlap_summary(records: DataFrame, group_col: str = "project") -> DataFrame
     return out.select("project_a", "project_b", F.coalesce(F.col("pairs"), F.lit(0)).cast("bigint").alias("pairs"))
 
 
-def merge_assessment(records: DataFrame, pairs: DataFrame) -> DataFrame:
+def _similar_name_pairs(records: DataFrame, keys: Sequence[str], group_col: str, threshold: float) -> DataFrame:
+    """One row, pairs: record pairs of different groups that have similar names and share all ``keys``.
+
+    Counted from the sizes of (keys, type, name signature, group).
+    """
+    x = records.filter(F.col("sig").isNotNull() & (F.size("sig") > 0))
+    for k in keys:
+        x = x.filter(F.col(k).isNotNull())
+    sizes = x.groupBy(*keys, "type", "sig", group_col).agg(F.count(F.lit(1)).alias("n"))
+    a, b = sizes.alias("a"), sizes.alias("b")
+    apart = F.col(f"a.{group_col}") != F.col(f"b.{group_col}")
+    same_type = F.col("a.type").eqNullSafe(F.col("b.type"))
+    if keys:
+        shared = same_type
+        for k in keys:
+            shared = shared & (F.col(f"a.{k}") == F.col(f"b.{k}"))
+        alike = F.size(F.array_intersect("a.sig", "b.sig")) / F.size(F.array_union("a.sig", "b.sig")) >= threshold
+        # Each pair of records is met from both sides.
+        return a.join(b, shared & apart & alike).agg((F.sum(F.col("a.n") * F.col("b.n")) / 2).alias("pairs"))
+    names = _similar_signatures(records.select("type", "sig").distinct(), threshold).alias("s")
+    met = names.join(a, F.col("s.type").eqNullSafe(F.col("a.type")) & (F.col("s.sig_a") == F.col("a.sig"))).join(
+        b, F.col("s.type").eqNullSafe(F.col("b.type")) & (F.col("s.sig_b") == F.col("b.sig")) & apart)
+    # A signature is paired with itself from both sides, with another one once.
+    times = F.when(F.col("s.sig_a") == F.col("s.sig_b"), 0.5).otherwise(1.0)
+    return met.agg(F.sum(F.col("a.n") * F.col("b.n") * times).alias("pairs"))
+
+
+def merge_assessment(records: DataFrame, group_col: str = "project", threshold: float = 0.85) -> DataFrame:
     """One row: records, distinct non-empty contents, pair counts per tier and
-    ``max(0, 100 - 100 * pairs / records)``."""
-    rec = records.agg(F.count(F.lit(1)).alias("records"), F.count_distinct("content_fp").alias("distinct_fingerprints"))
-    tiers = pairs.agg(
-        F.count_if(F.col("tier") == "exact").alias("exact_pairs"),
-        F.count_if(F.col("tier") == "schema_match").alias("schema_pairs"),
-        F.count_if(F.col("tier") == "name_match").alias("name_pairs"),
-    )
-    # Both sides are single-row aggregates.
-    j = rec.crossJoin(tiers)
-    total = F.col("exact_pairs") + F.col("schema_pairs") + F.col("name_pairs")
+    ``max(0, 100 - 100 * pairs / records)``.
+
+    The tiers are those of ``overlap_pairs``, but no pair is listed: counts come
+    from group sizes, and pairs that a higher tier holds are taken off again.
+    """
+    r = records.withColumn("sig", char_signature(F.col("name")))
+    sets = {"content": ["content_fp"], "schema": ["schema_fp"], "both": ["content_fp", "schema_fp"]}
+    row = records.agg(F.count(F.lit(1)).alias("records"), F.count_distinct("content_fp").alias("distinct_fingerprints"))
+    # All sides of the cross joins are single-row aggregates.
+    for name, keys in sets.items():
+        total = _cross_group_pairs(records, keys, group_col).agg((F.coalesce(F.sum("pairs"), F.lit(0)) / 2).alias(name))
+        row = row.crossJoin(total)
+    for name, keys in [("named", []), *[(f"named_{k}", v) for k, v in sets.items()]]:
+        pairs = _similar_name_pairs(r, keys, group_col, threshold)
+        row = row.crossJoin(pairs.select(F.coalesce("pairs", F.lit(0.0)).alias(name)))
+    exact, schema = F.col("content"), F.col("schema") - F.col("both")
+    named = F.col("named") - F.col("named_content") - F.col("named_schema") + F.col("named_both")
     score = F.when(F.col("records") == 0, F.lit(100.0)).otherwise(
-        F.greatest(F.lit(0.0), F.lit(100.0) - F.lit(100.0) * total / F.col("records")))
-    return j.select(F.col("records").cast("bigint"), F.col("distinct_fingerprints").cast("bigint"),
-                    F.col("exact_pairs").cast("bigint"), F.col("schema_pairs").cast("bigint"),
-                    F.col("name_pairs").cast("bigint"), score.alias("score"))
+        F.greatest(F.lit(0.0), F.lit(100.0) - F.lit(100.0) * (exact + schema + named) / F.col("records")))
+    return row.select(F.col("records").cast("bigint"), F.col("distinct_fingerprints").cast("bigint"),
+                      exact.cast("bigint").alias("exact_pairs"), schema.cast("bigint").alias("schema_pairs"),
+                      named.cast("bigint").alias("name_pairs"), score.alias("score"))
 
 
 def resolve_duplicates(records: DataFrame, pairs: DataFrame, resolution: str = "keep_latest",

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from typing import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -23,9 +23,9 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_col: str) -> Data
 
     Ties between *different* rows remain, for ``assert_unique_keys`` to report.
     """
-    latest = rows.groupBy(*keys).agg(F.max(order_col).alias("__latest"))
-    kept = rows.join(latest, list(keys)).filter(F.col(order_col) == F.col("__latest")).drop("__latest")
-    return kept.distinct()
+    newest = F.rank().over(Window.partitionBy(*keys).orderBy(F.col(order_col).desc()))
+    return rows.filter(F.col(order_col).isNotNull()).withColumn("__rank", newest).filter(
+        "__rank = 1").drop("__rank").distinct()
 
 
 def assert_unique_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from flowprep.functions import json_contains, json_get
 from flowprep.operators import drift, graph, matching, reconcile
 from flowprep.sources.datasets import read_dataset
-from flowprep.storage import new_run_dir, save_table
+from flowprep.storage import cut_lineage, new_run_dir, save_table
 
 CURRENT, BASELINE = "current", "baseline"
 
@@ -132,8 +132,7 @@ def overlap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct fingerprints, pair counts per tier and an overlap score for merging projects."""
-    recs = records(spark, data_dir)
-    return matching.merge_assessment(recs, matching.overlap_pairs(recs))
+    return matching.merge_assessment(cut_lineage(records(spark, data_dir)))
 
 
 def deduplicate_assets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

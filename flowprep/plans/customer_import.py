@@ -13,7 +13,7 @@ from flowprep.operators.upsert import assert_unique_keys, insert_on_conflict, la
 from flowprep.operators.windows import distinct_on, surrogate_keys
 from flowprep.sources.datasets import read_dataset
 from flowprep.sources.schema import DeclaredColumn, conform_schema, parse_integer, split_valid
-from flowprep.storage import new_run_dir, save_table
+from flowprep.storage import cut_lineage, new_run_dir, save_table
 
 IMPORT_COLUMNS = ["internal_id", "cust_nm", "eml_addr", "country_code", "phone_number", "address_line_1", "zip_code",
                   "first_name", "last_name", "status", "full_address", "imported_at"]
@@ -62,7 +62,8 @@ def keyed_import_rows(imports: DataFrame) -> DataFrame:
     exact copies collapsed.  Different rows left for one id raise."""
     keyed = imports.withColumn("customer_id", parse_integer(F.col("internal_id"))).filter(
         F.col("customer_id").isNotNull())
-    latest = latest_per_key(keyed, ["customer_id"], "imported_at")
+    # Read by the uniqueness checks and by the merge itself.
+    latest = cut_lineage(latest_per_key(keyed, ["customer_id"], "imported_at"))
     return assert_unique_keys(latest, ["customer_id"])
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowprep.operators import graph, reconcile
-from flowprep.plans import catalog
+from flowprep.plans import catalog, sales
 from flowprep.sources.datasets import read_dataset
 from flowprep.storage import new_run_dir, save_table
 
@@ -78,7 +78,7 @@ def migration_validation_report(spark: SparkSession, data_dir: str, out_dir: str
 
     Categories: schema comparison and equivalence of the catalog, personal-data
     columns, SQL recipe risk, orphaned references and key violations of the
-    datasets.  Returns per (category, asset): finding counts by severity.
+    datasets, monthly row counts and drift since the baseline.  Returns per (category, asset): finding counts by severity.
     """
     base = catalog.validation_findings(spark, data_dir).select(
         "category", "asset", "severity", F.lit(None).cast("string").alias("detail"))
@@ -97,8 +97,18 @@ def migration_validation_report(spark: SparkSession, data_dir: str, out_dir: str
         F.lit("keys").alias("category"), F.lit("order_items").alias("asset"),
         F.when(F.col("kind") == "duplicate_key", "warning").otherwise("error").alias("severity"),
         F.col("kind").alias("detail"))
-    findings = base.unionByName(pii).unionByName(risk).unionByName(orphans).unionByName(keys)
+    counts = sales.reconcile_order_counts(spark, data_dir).select(
+        F.lit("row_counts").alias("category"), F.lit("order_items").alias("asset"), F.col("status").alias("severity"),
+        F.concat_ws(" ", "month", "source_count", "target_count").alias("detail"))
     run = new_run_dir(spark, "migration_validation", out_dir)
+    changes = catalog.drift_report(spark, data_dir, out_dir)
+    drift = changes.select(
+        F.lit("drift").alias("category"), F.col("asset_id").alias("asset"),
+        F.when(F.col("severity") == "breaking", "error").otherwise(F.col("severity")).alias("severity"),
+        F.concat_ws(" ", "change", "column_name").alias("detail"))
+    findings = base
+    for part in (pii, risk, orphans, keys, counts, drift):
+        findings = findings.unionByName(part)
     stored = save_table(findings, f"{run}/findings")
     summary = reconcile.summarize_findings(stored)
     summary.write.mode("errorifexists").parquet(f"{run}/summary")

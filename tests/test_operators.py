@@ -1,6 +1,7 @@
 """Operators on small hand-built rows, including odd rows: NULL keys, ties, empty input, cycles."""
 
 import datetime as dt
+import os
 import itertools
 from collections import Counter
 import random
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from flowprep import functions as fx
 from flowprep.operators import graph, matching, prepare, recipes, reconcile, upsert, windows
+from flowprep.plans import catalog, customer_import, quality, sales
 from flowprep.sources import incremental, io
 from flowprep.sources.schema import DeclaredColumn, conform_schema, spark_type
 
@@ -411,7 +413,7 @@ def test_two_projects_sharing_one_schema(spark):
     fp = matching.fingerprint(recs)
     pairs = matching.overlap_pairs(fp)
     assert [tuple(r) for r in pairs.collect()] == [("P1:orders", "P2:orders", "exact", 1.0)]
-    a = matching.merge_assessment(fp, pairs).first()
+    a = matching.merge_assessment(fp).first()
     assert (a.records, a.distinct_fingerprints, a.exact_pairs, a.score) == (4, 3, 1, 75.0)
     summary = {(r.project_a, r.project_b): r.pairs for r in matching.overlap_summary(fp).collect()}
     assert summary == {("P1", "P1"): 0, ("P1", "P2"): 1, ("P2", "P1"): 1, ("P2", "P2"): 0}
@@ -573,3 +575,19 @@ def test_read_table_and_overwriting_a_table(spark, tmp_path):
         io.load_table(spark.createDataFrame(rows, "id int, s string"), name, mode, path=f"{tmp_path}/{name}")
         assert io.read_table(spark, name, ["id"]).count() == total
     spark.sql(f"DROP TABLE {name}")
+
+
+def test_side_outputs_and_the_validation_report(spark, tmp_path):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    report = quality.migration_validation_report(spark, data, f"{tmp_path}/report").collect()
+    assert {r.category for r in report} >= {"schema", "equivalence", "governance", "sql_risk", "referential", "keys",
+                                            "row_counts", "drift"}
+    assert all(r.findings == r["info"] + r.warnings + r.errors for r in report)
+    features = sales.customer_features(spark, data, f"{tmp_path}/features")
+    assert bag(spark.read.parquet(f"{tmp_path}/features/customer_features/*/model_training_data")) == bag(features)
+    survivors = catalog.deduplicate_assets(spark, data, f"{tmp_path}/merged")
+    dropped = spark.read.parquet(f"{tmp_path}/merged/deduplicate_assets/*/dropped")
+    assert survivors.count() + dropped.select("dropped").distinct().count() == catalog.assets(spark, data).count()
+    checked = customer_import.conform_import_load(spark, data, f"{tmp_path}/import")
+    typed, rejected = (spark.read.parquet(f"{tmp_path}/import/conform_import/*/{t}") for t in ("customers_typed", "quarantine"))
+    assert typed.count() + rejected.count() == checked.count() and rejected.count() > 0
