@@ -31,5 +31,30 @@ def test_templates_of_mostly_blocked_hosts_are_rejected(spark):
     assert got["http://fine.example/news/5"].verdict == "allow"
 
 
+def letters(number):
+    return "".join(chr(ord("a") + int(digit)) for digit in f"{number:03d}")
+
+
+def test_a_blocked_section_leaves_the_others_of_a_large_host_alone(spark):
+    for sections in (10, 40):
+        urls = [f"http://big.example/de/{i}" for i in range(900)]
+        urls += [f"http://big.example/{letters(k)}/{i}" for k in range(sections) for i in range(12)]
+        pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+        got = filter_urls(pages, (Rule("big.example/de/", "block"),)).collect()
+        assert len(got) == len(urls)
+        assert {(r.path.startswith("/de/"), r.verdict) for r in got} == {(True, "block"), (False, "allow")}
+
+
+def test_wildcards_belong_to_their_branch(spark):
+    paths = [f"/tags/{letters(i)}/{name}" for i in range(30) for name in ("top", letters(i))] + ["/7/top"]
+    paths += ["/shop/shoes/red", "/shop/hats/red"]
+    pages = spark.createDataFrame([(i, f"http://a.example{p}") for i, p in enumerate(paths)], "page_id long, url string")
+    got = {r.path: r.template for r in filter_urls(pages, ()).collect()}
+    assert got["/shop/shoes/red"] == "/shop/shoes/red" and got["/shop/hats/red"] == "/shop/hats/red"
+    # The last segments are many only once the tags above them are one branch.
+    assert {got[p] for p in paths if p.startswith("/tags/")} == {"/tags/*/*"}
+    assert got["/7/top"] == "/*/top"
+
+
 def test_empty_table(spark):
     assert filter_urls(spark.createDataFrame([], "page_id long, url string")).collect() == []
