@@ -5,7 +5,8 @@ words before them are patterns that may introduce other identifiers too.
 Identifier-like values and the patterns before them form a graph, over which
 scores pass back and forth: a pattern is as good as the values it introduces,
 and a value as good as the patterns that introduce it.  Values behind patterns
-with a high score are reported as kind ``other``.
+with a high score are known from then on and lead to further patterns, until
+there are no more.  They are reported as kind ``other``.
 """
 
 from __future__ import annotations
@@ -105,12 +106,17 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def trusted_patterns(mentions: DataFrame, rounds: int = 3, min_seeds: int = 3, min_score: float = 0.5) -> DataFrame:
-    """Patterns that introduce identifiers, with their score.
+    """Patterns that introduce identifiers.
 
     ``mentions`` has value, seed and patterns.  Seeds start with score 1 and
     other values with 0.  Each round gives a pattern the mean score of its
     distinct values, held down by one value of score 0, and a value that is no
-    seed the chance that at least one of its patterns is right.
+    seed the chance that at least one of its patterns is right.  Patterns with
+    ``min_seeds`` seeds and a score of ``min_score`` are trusted.
+
+    All values behind trusted patterns are then known like seeds.  Patterns of
+    which as many values and as large a share are known are trusted too, until
+    no more are found.
     """
     edges = cut_lineage(mentions.select("value", "seed", F.explode("patterns").alias("pattern")).groupBy(
         "value", "pattern").agg(F.max("seed").alias("seed")))
@@ -119,12 +125,23 @@ def trusted_patterns(mentions: DataFrame, rounds: int = 3, min_seeds: int = 3, m
         patterns = scored.groupBy("pattern").agg((F.sum("score") / (F.count("*") + 1)).alias("trust"),
                                                  F.count_if("seed").alias("seeds"))
         if not last:
-            return patterns.filter((F.col("seeds") >= min_seeds) & (F.col("trust") >= min_score))
+            break
         wrong = F.exp(F.sum(F.log(F.greatest(1 - F.col("trust"), F.lit(1e-9)))))
         values = edges.join(patterns, "pattern").groupBy("value").agg((1 - wrong).alias("belief"))
         scored = cut_lineage(edges.join(values, "value").withColumn(
             "score", F.when(F.col("seed"), 1.0).otherwise(F.col("belief"))).drop("belief"))
 
+    good = (F.col("seeds") >= min_seeds) & (F.col("trust") >= min_score)
+    new = trusted = cut_lineage(patterns.filter(good).select("pattern"))
+    while not new.isEmpty():
+        known = edges.join(trusted, "pattern").select("value", F.lit(True).alias("known")).distinct()
+        sure = F.count_if(F.col("seed") | F.col("known").isNotNull())
+        patterns = edges.join(known, "value", "left").groupBy("pattern").agg(
+            (sure / (F.count("*") + 1)).alias("trust"), sure.alias("seeds"))
+        new = cut_lineage(patterns.filter(good).select("pattern").join(trusted, "pattern", "left_anti"))
+        trusted = trusted.unionByName(new)
+    return trusted
+
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Find personal data in every text.

@@ -43,5 +43,18 @@ def test_patterns_learned_from_seeds_find_other_identifiers(table, odd_texts):
     assert got[201].spans == []
 
 
+def test_found_identifiers_lead_to_further_patterns(table):
+    # Made-up personal data: badges are known only from members, and lockers only from badges.
+    rows = [f"please call member +1 (555) 010-{i:04d} today" for i in range(12)]
+    rows += [f"please call member AB-77-{i:04d} today" for i in range(4)]
+    rows += [f"she wore badge AB-77-{i:04d} today" for i in range(4)] + [f"he wore badge CD-88-{i:04d} today" for i in range(2)]
+    rows += [f"go to locker {name} today" for name in ("AB-77-0000", "AB-77-0001", "CD-88-0000", "CD-88-0001", "EF-99-0000")]
+    rows += [f"in the room R-{i:05d} today" for i in range(9)] + [f"in the room AB-77-{i:04d} today" for i in range(4)]
+    got = {rows[r.doc_id]: [tuple(s) for s in r.spans] for r in find_personal_data(table(list(enumerate(rows)))).collect()}
+    for text, spans in got.items():
+        assert len(spans) == (0 if "room" in text else 1), text
+    assert got["go to locker EF-99-0000 today"] == [(13, KINDS.index("other"), 23)]
+
+
 def test_empty_table(table):
     assert find_personal_data(table([])).collect() == []
