@@ -100,7 +100,7 @@ def mix_sources(docs: DataFrame, budget_share: float = 1.0, levels: tuple[str, .
     slices = placed.groupBy("rest", *levels, "slice").agg(F.sum("tokens").alias("size"))
     slices = slices.withColumn("before", F.sum("size").over(
         Window.partitionBy(*levels).orderBy("slice")) - F.col("size"))
-    last = slices.filter((F.col("before") < F.col("rest")) & (F.col("before") + F.col("size") > F.col("rest")))
+    last = slices.filter((F.col("before") < F.col("rest")) & (F.col("before") + F.col("size") >= F.col("rest")))
     placed = _join_leaves(placed, last.select(*levels, F.col("slice").alias("cut"), "before"), levels, "left")
     inside = placed.filter("slice = cut").withColumn("ahead", F.col("before") + F.sum("tokens").over(
         Window.partitionBy(*levels).orderBy("rank", "doc_id").rowsBetween(Window.unboundedPreceding, 0)) - F.col("tokens"))

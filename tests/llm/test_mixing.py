@@ -64,6 +64,13 @@ def test_leaves_meet_their_budget_within_one_document(spark):
     assert sorted(map(str, again)) == sorted(map(str, chosen))
 
 
+def test_budget_that_ends_with_a_slice(spark):
+    docs = spark.createDataFrame([(i, "a", "en", "s", 10) for i in range(8)],
+                                 "doc_id long, domain string, lang string, source string, tokens long")
+    for share, copies in ((0.125, 1), (0.5, 4), (1.0, 8), (1.5, 12)):
+        assert sum(r.copies for r in mixing.mix_sources(docs, share, LEVELS, WEIGHTS).collect()) == copies
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, domain string, lang string, source string, tokens long")
     assert mixing.mix_sources(docs).collect() == []
