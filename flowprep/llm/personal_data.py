@@ -32,8 +32,9 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]")
 _TELLTALE = re.compile(r"[0-9@]")
 
-#: Values that may be identifiers: at least six characters, one of them a digit.
-_VALUE = re.compile(r"(?<![A-Za-z0-9])(?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]{6,}")
+#: Values that may be identifiers: at least six characters, one of which has to be a digit.
+_VALUE = re.compile(r"[A-Za-z0-9_-]{6,}")
+_DIGIT = re.compile(r"[0-9]")
 #: Long hexadecimal keys count as seeds beside the four kinds.
 _KEY = re.compile(r"[0-9a-f]{32,}")
 
@@ -59,7 +60,8 @@ def fixed_forms(text: str) -> list[tuple[int, int, int]]:
             found.append((at - local, 0, free))
         at = text.find("@", max(free, at + 1))
     for match in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match.group().split(".")):
+        parts = [part.lstrip("0") for part in match.group().split(".")]
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in parts):
             found.append((match.start(), 1, match.end()))
     for match in _CARD.finditer(text):
         digits = _NOT_DIGIT.sub("", match.group())
@@ -74,9 +76,12 @@ def fixed_forms(text: str) -> list[tuple[int, int, int]]:
 def _mentions(text: str, known: list[tuple[int, int, int]]) -> Iterator[dict]:
     """Known entities and other identifier-like values, with the one and two words before them."""
     places = [(start, end, True) for start, _, end in known]
+    taken, passed = 0, 0  # where the known entities that begin before a value's end reach
     for match in _VALUE.finditer(text):
         start, end = match.span()
-        if not any(a < end and start < b for a, _, b in known):
+        while passed < len(known) and known[passed][0] < end:
+            taken, passed = max(taken, known[passed][2]), passed + 1
+        if taken <= start and _DIGIT.search(match.group()):
             places.append((start, end, False))
     for start, end, inside in places:
         words, value = text[max(0, start - 80):start].lower().split(" "), text[start:end]

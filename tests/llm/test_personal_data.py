@@ -1,7 +1,8 @@
 import random
 import re
+import time
 
-from flowprep.llm.personal_data import KINDS, find_personal_data, fixed_forms
+from flowprep.llm.personal_data import KINDS, _mentions, find_personal_data, fixed_forms
 
 
 def plain_search(text):
@@ -28,8 +29,18 @@ def test_fixed_forms_match_their_patterns():
 
 
 def test_long_runs_stay_linear():
-    for run in ("a" * 300_000, "1" * 300_000, "@" * 300_000, "+1" * 100_000):
-        fixed_forms(run)
+    # Made-up texts; the time limit is far above what one pass takes and far below what a quadratic one does.
+    runs = ["a" * 300_000, "1" * 300_000, "@" * 300_000, "+1" * 100_000, "-" * 300_000 + " 1", "x@y.zz ab-1234 " * 20_000]
+    begin = time.process_time()
+    for run in runs:
+        list(_mentions(run, fixed_forms(run)))
+    assert time.process_time() - begin < 10
+
+
+def test_addresses_with_many_leading_zeros():
+    zeros = "0" * 5000
+    assert fixed_forms(f"{zeros}1.2.3.4") == [(0, 1, 5007)]
+    assert fixed_forms(f"1{zeros}.2.3.4") == []
 
 
 def test_patterns_learned_from_seeds_find_other_identifiers(table, odd_texts):
