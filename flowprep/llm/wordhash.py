@@ -13,10 +13,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+from flowprep.llm.models import release_memory
+
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 
 #: Bytes of text handled at a time; temporary arrays take about forty times as much.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 _IN_WORD = np.ones(256, dtype=bool)
 _IN_WORD[list(WHITE_SPACE)] = False
@@ -47,6 +49,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             yield (batch.slice(first, last - first), data[offsets[first]:offsets[last]],
                    offsets[first:last + 1] - offsets[first])
             first = last
+    release_memory()
 
 
 def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
