@@ -3,6 +3,11 @@
 Each stage takes the table that the one before it kept, and ``run`` writes the
 table in between, so a lost executor costs at most one stage's tasks.  All but
 the last return documents with their columns as they came.
+
+Stages tell documents apart by doc_id: rows that share one are dropped, kept or
+repeated together, and rows without one are only dropped by language.  Null and
+empty texts have no language and end in the first stage.  An empty table gives
+an empty result.
 """
 
 from __future__ import annotations
@@ -53,8 +58,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     counted = token_counts.count_tokens(docs, keep=("doc_id", "lang", "source")).withColumnRenamed("n_tokens", "tokens")
     copies = _new_name(docs, "copies")
     used = mixing.mix_sources(mixing.with_domain(counted)).groupBy("doc_id").agg(F.max("copies").alias(copies))
-    return docs.join(used, "doc_id").withColumn(
-        copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*docs.columns)
+    found = docs.alias("d").join(used.alias("u"), F.col("d.doc_id").eqNullSafe(F.col("u.doc_id")))
+    return found.withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).select("d.*")
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
