@@ -200,16 +200,22 @@ def ilike(s: ColumnOrName, pattern: str) -> Column:
 # --- JSON ----------------------------------------------------------------------------
 
 
+def _whole_json(j: ColumnOrName) -> Column:
+    """The parsed value, or NULL unless the whole text is valid JSON.
+
+    Spark's readers also take text that only begins like JSON.  As the one
+    member of a list it has to end there.
+    """
+    members = F.try_parse_json(F.concat(F.lit("["), _col(j), F.lit("]")))
+    return F.when(F.try_variant_get(members, "$[1]", "variant").isNull(), F.try_variant_get(members, "$[0]", "variant"))
+
+
 def json_get(j: ColumnOrName, *path: str | int) -> Column:
     """``j -> a -> b`` / ``j #>> '{a,b}'`` as text; NULL for missing paths or invalid JSON."""
     jp = "$"
     for p in path:
         jp += f"[{p}]" if isinstance(p, int) else f"['{p}']"
-    # Both readers also take text that only begins like JSON.  As the one member of a list it has to end there.
-    members = F.try_parse_json(F.concat(F.lit("["), _col(j), F.lit("]")))
-    valid = F.try_variant_get(members, "$[0]", "variant").isNotNull() & F.try_variant_get(
-        members, "$[1]", "variant").isNull()
-    return F.when(valid, F.get_json_object(_col(j), jp))
+    return F.when(_whole_json(j).isNotNull(), F.get_json_object(_col(j), jp))
 
 
 def json_contains(j: ColumnOrName, fragment: dict[str, Any]) -> Column:
@@ -219,7 +225,7 @@ def json_contains(j: ColumnOrName, fragment: dict[str, Any]) -> Column:
     top-level member of the same JSON type and value (text compared exactly).
     Invalid JSON, NULL and non-objects never match; nested members do not count.
     """
-    v = F.try_parse_json(_col(j))
+    v = _whole_json(j)
     out = F.coalesce(F.startswith(F.schema_of_variant(v), F.lit("OBJECT")), F.lit(False))
     for key, value in fragment.items():
         member = F.try_variant_get(v, f"$['{key}']", "variant")

@@ -14,8 +14,9 @@ from flowprep.operators import recipes
 from flowprep.operators.usercode import longest_runs
 from flowprep.operators.windows import distinct_on, number_rows
 from flowprep.sources import incremental, io
-from flowprep.sources.datasets import DECLARED_SCHEMAS, read_dataset
+from flowprep.sources.datasets import DECLARED_SCHEMAS, dataset_path, read_dataset
 from flowprep.storage import new_run_dir
+from flowprep.streaming.totals import read_totals, update_totals
 
 SESSION_COLUMNS = ["session_id", "user_id", "session_date", "page_views", "duration_seconds", "device_type",
                    "browser", "referrer_url", "is_converted", "loaded_at"]
@@ -57,7 +58,8 @@ def sessions_from_events(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     again after it, so a very active user is as many rows as it has sessions.
     """
     used = events.filter("user_id is not null and ts is not null").select("user_id", "event_id", "ts").distinct()
-    window = F.session_window("ts", f"{gap_minutes} minutes")
+    # A session window takes in events that come exactly at its gap, which here begin a session.
+    window = F.session_window("ts", f"{gap_minutes * 60_000_000 - 1} microseconds")
     return used.groupBy("user_id", window).agg(
         F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
         F.count_distinct("event_id").alias("events")).select(
@@ -70,6 +72,39 @@ def events_sessionized(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions_from_events(spark.read.parquet(f"{data_dir}/events.parquet"))
 
 
+TRAFFIC_KEYS = ["session_date", "device_type"]
+TRAFFIC_SCHEMA = ("session_date date, device_type string, sessions bigint, visitors bigint, page_views bigint, "
+                  "conversions bigint")
+
+
+def update_daily_traffic(landed: DataFrame, target: str) -> None:
+    """Add newly landed sessions, a stream, to the daily traffic totals at ``target``.
+
+    Each row is counted as a session, which whole-row copies repeat, and as a
+    visit of its user, which all of the user's sessions of that day and device
+    repeat.
+    """
+    row = F.struct(*[F.xxhash64(F.lit(salt), *landed.columns, F.array(*[F.col(c).isNull() for c in landed.columns]))
+                     for salt in (1, 2)])
+    items = landed.select(*TRAFFIC_KEYS, F.explode(F.array(
+        F.struct(row.alias("row"), F.lit(None).cast("long").alias("visitor"), F.col("page_views"), F.col("is_converted")),
+        F.struct(F.lit(None).cast(landed.select(row).schema[0].dataType).alias("row"), F.col("user_id").alias("visitor"),
+                 F.lit(0).alias("page_views"), F.lit(False).alias("is_converted")))).alias("item")).select(*TRAFFIC_KEYS, "item.*")
+    totals = [F.count("row").alias("sessions"), F.count("visitor").alias("visitors"),
+              F.coalesce(F.sum("page_views"), F.lit(0)).alias("page_views"),
+              F.count_if(F.coalesce("is_converted", F.lit(False))).alias("conversions")]
+    update_totals(items, TRAFFIC_KEYS, ["row", "visitor"], totals, target)
+
+
+def daily_web_traffic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sessions, visitors, page views and conversions per day and device, from the session log read as a stream."""
+    target = new_run_dir(spark, "daily_web_traffic", out_dir)
+    # Streams take a single file only by a pattern.
+    landed = spark.readStream.schema(SESSION_SCHEMA).parquet(dataset_path(data_dir, "web_sessions") + "*")
+    update_daily_traffic(landed, target)
+    return read_totals(spark, target, TRAFFIC_KEYS, TRAFFIC_SCHEMA)
+
+
 def session_routes() -> list:
     """Routes in order: bots, anonymous sessions, converted sessions."""
     return [
@@ -205,7 +240,14 @@ SELECT user_id, MIN(ts) AS session_start, MAX(ts) AS session_end, CAST(MIN(ts) A
 FROM s GROUP BY user_id, k
 """
 
+DAILY_WEB_TRAFFIC_SQL = """
+SELECT session_date, device_type, COUNT(*) AS sessions, COUNT(DISTINCT user_id) AS visitors,
+       CAST(COALESCE(SUM(page_views), 0) AS BIGINT) AS page_views, COUNT(*) FILTER (is_converted) AS conversions
+FROM (SELECT DISTINCT * FROM web_sessions) GROUP BY ALL
+"""
+
 DUCKDB_SQL = {
+    "daily_web_traffic": (daily_web_traffic, DAILY_WEB_TRAFFIC_SQL),
     "events_sessionized": (events_sessionized, EVENTS_SESSIONIZED_SQL),
     "user_activity_streaks": (user_activity_streaks, USER_ACTIVITY_STREAKS_SQL),
     "distinct_sessions": (distinct_sessions, DISTINCT_SESSIONS_SQL),

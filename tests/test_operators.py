@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flowprep import functions as fx
 from flowprep.operators import graph, matching, prepare, recipes, reconcile, upsert, windows
-from flowprep.plans import catalog, customer_import, quality, sales
+from flowprep.plans import catalog, customer_import, products, quality, sales, sessions
 from flowprep.sources import incremental, io
 from flowprep.sources.schema import DeclaredColumn, conform_schema, spark_type
 
@@ -591,3 +591,23 @@ def test_side_outputs_and_the_validation_report(spark, tmp_path):
     checked = customer_import.conform_import_load(spark, data, f"{tmp_path}/import")
     typed, rejected = (spark.read.parquet(f"{tmp_path}/import/conform_import/*/{t}") for t in ("customers_typed", "quarantine"))
     assert typed.count() + rejected.count() == checked.count() and rejected.count() > 0
+
+
+def test_json_contains_needs_valid_json(spark):
+    # Deliberately broken JSON.
+    texts = ['{"engine":"ORACLE"} trailing', '{"engine":"ORACLE"}}', '{"engine":"ORACLE"},{"a":1}', '{"engine":"ORACLE"}']
+    df = spark.createDataFrame([(t,) for t in texts], "p string")
+    assert [r[0] for r in df.select(fx.json_contains("p", {"engine": "ORACLE"})).collect()] == [False, False, False, True]
+
+
+def test_pause_of_exactly_the_gap_starts_a_session(spark):
+    events = spark.sql("""select 1L as user_id, id as event_id, timestamp'2026-01-01 10:00:00' + case id when 0 then interval 0 minutes
+                          when 1 then interval '29:59.999999' minute to second else interval '59:59.999999' minute to second end as ts
+                          from range(3)""")
+    assert sorted(r.events for r in sessions.sessions_from_events(events).collect()) == [1, 2]
+
+
+def test_mean_money_is_rounded_once(spark):
+    sums = spark.createDataFrame([(10000, 20001), (10001, 20001), (-10001, 20001), (1, 3)], "cents long, n long").selectExpr(
+        "cast(cents / 100 as decimal(12,2)) as total", "n")
+    assert [str(r[0]) for r in sums.select(products._mean_money("total", "n", 10)).collect()] == ["0.00", "0.01", "-0.01", "0.00"]
