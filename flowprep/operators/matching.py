@@ -12,7 +12,7 @@ pairs themselves.
 
 from __future__ import annotations
 
-from typing import Sequence
+from typing import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -218,6 +218,77 @@ def merge_assessment(records: DataFrame, group_col: str = "project", threshold:
                       named.cast("bigint").alias("name_pairs"), score.alias("score"))
 
 
+def _best_of_two_groups(values: DataFrame, keys: Sequence[str], best: Callable[[Column], Column]) -> DataFrame:
+    """Per key: the best value with its group (first), and the best value of all other groups (second).
+
+    ``values`` has the keys, grp and value.  Each group counts with its best
+    value only, so the size of a key does not matter.
+    """
+    each = values.groupBy(*keys, "grp").agg(best(F.col("value")).alias("value"))
+    first = each.groupBy(*keys).agg(best(F.struct("value", "grp")).alias("first"))
+    rest = each.alias("e").join(first.alias("f"), [F.col(f"e.{k}").eqNullSafe(F.col(f"f.{k}")) for k in keys]).filter(
+        F.col("e.grp") != F.col("f.first.grp"))
+    second = rest.groupBy(*[F.col(f"e.{k}").alias(k) for k in keys]).agg(best(F.col("e.value")).alias("second"))
+    return first.alias("f").join(second.alias("s"), [F.col(f"f.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys]).select(
+        *[F.col(f"f.{k}").alias(f"k_{k}") for k in keys], "first", "second")
+
+
+def best_partners(records: DataFrame, order_cols: Sequence[str], last: bool = False, id_col: str = "asset_id",
+                  group_col: str = "project", threshold: float = 0.85) -> DataFrame:
+    """For each record with a partner in another group, the first or last of its partners by ``order_cols``.
+
+    Partners are those of ``overlap_pairs``, but no pair is listed: of each set
+    of equal or similar records, only the best ones of two groups matter.
+    Returns id and partner (a struct of ``order_cols``).
+    """
+    best = F.max if last else F.min
+    r = records.select(F.col(id_col).alias("id"), F.col(group_col).alias("grp"), "type", "content_fp", "schema_fp",
+                       char_signature(F.col("name")).alias("sig"), F.struct(*order_cols).alias("value"))
+    found = None
+    pairs = _similar_signatures(r.select("type", "sig").distinct(), threshold)
+    # Every signature with those similar to it, from both sides.
+    similar = pairs.select("type", "sig_a", "sig_b").unionByName(pairs.select(
+        "type", F.col("sig_b").alias("sig_a"), F.col("sig_a").alias("sig_b"))).distinct()
+    named = r.groupBy("type", "sig", "grp").agg(best("value").alias("value")).alias("n").join(
+        similar.alias("s"), F.col("n.type").eqNullSafe(F.col("s.type")) & (F.col("n.sig") == F.col("s.sig_b"))).select(
+        "n.type", F.col("s.sig_a").alias("sig"), "n.grp", "n.value")
+    for keys, values in ((["content_fp"], r), (["schema_fp"], r), (["type", "sig"], named)):
+        top = _best_of_two_groups(values.filter(F.col(keys[-1]).isNotNull()), keys, best)
+        partner = F.when(F.col("grp") == F.col("first.grp"), F.col("second")).otherwise(F.col("first.value"))
+        part = r.join(top, [F.col(k).eqNullSafe(F.col(f"k_{k}")) for k in keys]).select("id", partner.alias("partner"))
+        found = part if found is None else found.unionByName(part)
+    return found.groupBy("id").agg(best("partner").alias("partner"))
+
+
+def keep_latest(records: DataFrame, order_cols: Sequence[str] = ("captured_at", "asset_id"), id_col: str = "asset_id",
+                group_col: str = "project", threshold: float = 0.85) -> tuple[DataFrame, DataFrame]:
+    """(survivors, dropped): a record is dropped when any partner comes later by ``order_cols``.
+
+    ``dropped`` lists each dropped record with the last of its partners.
+    """
+    partners = best_partners(records, order_cols, True, id_col, group_col, threshold)
+    dropped = records.join(partners, F.col(id_col) == F.col("id")).filter(F.col("partner") > F.struct(*order_cols)).select(
+        F.col(id_col).alias("dropped"), F.col(f"partner.{id_col}").alias("displaced_by"))
+    return records.join(dropped, F.col(id_col) == F.col("dropped"), "left_anti"), dropped
+
+
+def merge_renamed(records: DataFrame, id_col: str = "asset_id", group_col: str = "project", name_col: str = "name",
+                  threshold: float = 0.85) -> DataFrame:
+    """Keep every record and give duplicates a name of their own.
+
+    A record with a partner of smaller id is renamed to ``group__name``; one
+    with any partner is pending, as a manual merge would have to review it.
+    Adds renamed, merged_name and pending.
+    """
+    partners = best_partners(records, [id_col], False, id_col, group_col, threshold).select(
+        F.col("id").alias("__id"), F.col(f"partner.{id_col}").alias("__partner"))
+    renamed = F.coalesce(F.col("__partner") < F.col(id_col), F.lit(False))
+    return records.join(partners, F.col(id_col) == F.col("__id"), "left").withColumns({
+        "renamed": renamed,
+        "merged_name": F.when(renamed, F.concat_ws("__", group_col, name_col)).otherwise(F.col(name_col)),
+        "pending": F.col("__id").isNotNull()}).drop("__id", "__partner")
+
+
 def resolve_duplicates(records: DataFrame, pairs: DataFrame, resolution: str = "keep_latest",
                        id_col: str = "asset_id", order_cols: Sequence[str] = ("captured_at", "asset_id"),
                        threshold: float = 0.85) -> tuple[DataFrame, DataFrame]:

@@ -137,8 +137,7 @@ def merge_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicate_assets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the latest of each overlapping pair; survivors named ``project__name``."""
-    recs = records(spark, data_dir)
-    survivors, dropped = matching.resolve_duplicates(recs, matching.overlap_pairs(recs), "keep_latest")
+    survivors, dropped = matching.keep_latest(cut_lineage(records(spark, data_dir)))
     out = survivors.select("asset_id", "project", "name", "type",
                            F.concat_ws("__", "project", "name").alias("merged_name"))
     run = new_run_dir(spark, "deduplicate_assets", out_dir)
@@ -147,6 +146,13 @@ def deduplicate_assets(spark: SparkSession, data_dir: str, out_dir: str | None =
     return result
 
 
+def merge_assets_renamed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One catalog of all projects' assets: duplicates get new names, and pending ones are for manual review."""
+    merged = matching.merge_renamed(cut_lineage(records(spark, data_dir)))
+    return save_table(merged.select("asset_id", "project", "name", "type", "renamed", "merged_name", "pending"),
+                      new_run_dir(spark, "merge_assets_renamed", out_dir))
+
+
 # --- lineage -------------------------------------------------------------------------
 
 
@@ -418,6 +424,13 @@ SELECT asset_id, project, name, type, project || '__' || name AS merged_name FRO
 WHERE asset_id NOT IN (SELECT loser FROM losers)
 """
 
+MERGE_ASSETS_RENAMED_SQL = _RECORDS_SQL + """
+SELECT asset_id, project, name, type, renamed, CASE WHEN renamed THEN project || '__' || name ELSE name END AS merged_name,
+       renamed OR first AS pending
+FROM (SELECT *, asset_id IN (SELECT asset_b FROM best WHERE tier IS NOT NULL) AS renamed,
+             asset_id IN (SELECT asset_a FROM best WHERE tier IS NOT NULL) AS first FROM rec)
+"""
+
 LINEAGE_EDGES_SQL = f"""
 WITH a AS {_CURRENT_ASSETS},
 e AS (SELECT unnest(inputs) AS src, asset_id AS dst, 'data_flow' AS edge_type FROM a
@@ -508,6 +521,7 @@ DUCKDB_SQL = {
     "overlap_summary": (overlap_summary, OVERLAP_SUMMARY_SQL),
     "merge_assessment": (merge_assessment, MERGE_ASSESSMENT_SQL),
     "deduplicate_assets": (deduplicate_assets, DEDUPLICATE_ASSETS_SQL),
+    "merge_assets_renamed": (merge_assets_renamed, MERGE_ASSETS_RENAMED_SQL),
     "lineage_edges": (lineage_edges, LINEAGE_EDGES_SQL),
     "neighbors": (neighbors, NEIGHBORS_SQL),
     "reachable": (reachable, REACHABLE_SQL),

@@ -611,3 +611,20 @@ def test_mean_money_is_rounded_once(spark):
     sums = spark.createDataFrame([(10000, 20001), (10001, 20001), (-10001, 20001), (1, 3)], "cents long, n long").selectExpr(
         "cast(cents / 100 as decimal(12,2)) as total", "n")
     assert [str(r[0]) for r in sums.select(products._mean_money("total", "n", 10)).collect()] == ["0.00", "0.01", "-0.01", "0.00"]
+
+
+def test_shared_content_of_many_records_is_merged_without_pairs(spark):
+    # 10,000 records of 20 groups share one content; the first id of each group but the first one has a partner before it.
+    rows = spark.range(10_000).selectExpr(
+        "lpad(id, 6, '0') as asset_id", "concat('p', if(id < 3, 0, id % 20)) as project", "'dataset' as type",
+        "concat('name', id) as name", "'same' as content_fp", "cast(null as string) as schema_fp",
+        "timestamp_seconds(id) as captured_at")
+    lone = rows.limit(1).selectExpr("'x' as asset_id", "'p1' as project", "'flow' as type", "'zzz' as name",
+                                    "'other' as content_fp", "schema_fp", "captured_at")
+    merged = {r.asset_id: r for r in matching.merge_renamed(rows.unionByName(lone)).collect()}
+    assert len(merged) == 10_001 and (merged["x"].renamed, merged["x"].pending) == (False, False)
+    assert sorted(i for i, r in merged.items() if r.pending and not r.renamed) == ["000000", "000001", "000002"]
+    assert merged["000003"].merged_name == "p3__name3"
+    survivors, dropped = matching.keep_latest(rows)
+    assert [r.asset_id for r in survivors.collect()] == ["009999"]
+    assert dropped.filter("displaced_by <> '009999' and dropped % 20 <> 19").count() == 0
