@@ -40,6 +40,22 @@ def copy_dataset_verified(spark: SparkSession, data_dir: str, out_dir: str | Non
     return incremental.copy_dataset(orders, target, "erp_orders", orders.columns, mode="overwrite")
 
 
+#: The project's raw datasets; the session log is too large to move as a whole each time.
+MIGRATIONS = [*(incremental.Migration(name) for name in ("crm_customers", "erp_orders", "order_items")),
+              incremental.Migration("web_sessions", "loaded_at", ("session_date",)),
+              *(incremental.Migration(name) for name in ("products_catalog", "inventory_snapshots", "raw_transactions",
+                                                         "exchange_rates", "raw_customer_import", "hr_employees"))]
+
+
+def migrate_project_datasets(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Move all raw datasets into typed tables below ``target`` and verify every row count.
+
+    Called again with the same target, it replaces the tables and adds the sessions that landed since.
+    """
+    return incremental.migrate_datasets(spark, MIGRATIONS, lambda name: read_dataset(spark, data_dir, name),
+                                        target or new_run_dir(spark, "project_tables"), DECLARED_SCHEMAS)
+
+
 def read_csv_inferred(spark: SparkSession, csv_path: str) -> DataFrame:
     """A headered CSV export read without a schema, types inferred from the values."""
     return io.read_csv(spark, csv_path)
@@ -70,7 +86,14 @@ SELECT 'erp_orders' AS dataset, COUNT(*) AS source_rows, COUNT(*) AS target_rows
 FROM erp_orders
 """
 
+MIGRATE_PROJECT_DATASETS_SQL = " UNION ALL ".join(f"""
+SELECT '{step.dataset}' AS dataset, '{"append" if step.mark else "overwrite"}' AS load_mode, COUNT(*) AS source_rows,
+       COUNT(*) AS target_rows, true AS match, 'info' AS status,
+       {f"MAX({step.mark})" if step.mark else "CAST(NULL AS TIMESTAMPTZ)"} AS last_mark
+FROM {step.dataset}""" for step in MIGRATIONS)
+
 DUCKDB_SQL = {
+    "migrate_project_datasets": (migrate_project_datasets, MIGRATE_PROJECT_DATASETS_SQL),
     "read_table_projection": (read_table_projection, READ_TABLE_PROJECTION_SQL),
     "write_parquet_roundtrip": (write_parquet_roundtrip, WRITE_PARQUET_ROUNDTRIP_SQL),
     "load_table_append": (load_table_append, LOAD_TABLE_APPEND_SQL),

@@ -18,10 +18,12 @@ batch instead of rewriting the table.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from dataclasses import dataclass
-from typing import Any, Callable, Sequence
+from typing import Any, Callable, Mapping, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,11 @@ from pyspark.sql import types as T
 
 from flowprep.operators.windows import distinct_on
 
+#: What a failing query raises: the second kind comes from tasks.
+_JOB_FAILURES = (PySparkException, Py4JJavaError)
+
+logger = logging.getLogger(__name__)
+
 _STATE_SCHEMA = T.StructType([
     T.StructField("old_mark", T.StringType()),
     T.StructField("new_mark", T.StringType()),
@@ -88,7 +95,7 @@ class PendingBatch:
 
     target: str
     old_mark: str | None
-    new_mark: str
+    new_mark: str | None
     path: str
     source_rows: int
 
@@ -107,7 +114,7 @@ def _from_mark(text: F.Column, dtype: T.DataType) -> F.Column:
 
 
 def write_increment(source: DataFrame, target: str, column: str, keys: Sequence[str] | None = None,
-                    tie_order: Sequence[str] | None = None) -> PendingBatch | None:
+                    tie_order: Sequence[str] | None = None, partition_by: Sequence[str] = ()) -> PendingBatch | None:
     """Write the rows above the stored mark to a new attempt folder; None when there are none.
 
     The batch is pinned to ``(old_mark, new_mark]`` so that the rows written and
@@ -127,9 +134,16 @@ def write_increment(source: DataFrame, target: str, column: str, keys: Sequence[
     if keys:
         others = [c for c in (tie_order or source.columns) if c not in keys and c != column]
         batch = distinct_on(batch, keys, [F.col(column).desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in others]])
+    return _write_attempt(batch, target, old, new, partition_by)
+
+
+def _write_attempt(rows: DataFrame, target: str, old: str | None, new: str | None,
+                   partition_by: Sequence[str] = ()) -> PendingBatch:
     path = f"{target.rstrip('/')}/data/attempt-{uuid.uuid4().hex}"
     counted = Observation()
-    batch.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+    if partition_by:  # few files for each folder, and several tasks for a large one
+        rows = rows.hint("rebalance", *partition_by)
+    rows.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     return PendingBatch(target, old, new, path, counted.get["rows"])
 
 
@@ -145,9 +159,10 @@ def commit_increment(spark: SparkSession, pending: PendingBatch) -> None:
     entry.coalesce(1).write.mode("append").parquet(_state_path(pending.target))
 
 
-def incremental_load(source: DataFrame, target: str, column: str, keys: Sequence[str] | None = None) -> int:
+def incremental_load(source: DataFrame, target: str, column: str, keys: Sequence[str] | None = None,
+                     partition_by: Sequence[str] = ()) -> int:
     """One run: read above the mark, write, verify, then advance the mark. Returns rows loaded."""
-    pending = write_increment(source, target, column, keys)
+    pending = write_increment(source, target, column, keys, partition_by=partition_by)
     if pending is None:
         return 0
     commit_increment(source.sparkSession, pending)
@@ -171,11 +186,79 @@ def read_target(spark: SparkSession, target: str, schema: T.StructType | str, co
     return data
 
 
+def replace_table(source: DataFrame, target: str) -> int:
+    """Load the whole source as the target's new version; returns its rows.
+
+    The version is written and counted beside the current one, and replaces it
+    with the row that the state log takes last.  Readers see one or the other.
+    """
+    pending = _write_attempt(source, target, None, None)
+    commit_increment(source.sparkSession, pending)
+    return pending.source_rows
+
+
+def read_latest_version(spark: SparkSession, target: str, schema: T.StructType | str) -> DataFrame:
+    """The version that ``replace_table`` published last."""
+    last = read_state(spark, target).agg(F.max_by("path", "committed_at")).first()[0]
+    if last is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(last)
+
+
+@dataclass(frozen=True)
+class Migration:
+    """How one dataset is moved: as a whole, or by the rows above a mark in ``mark``."""
+
+    dataset: str
+    mark: str | None = None
+    partition_by: tuple[str, ...] = ()
+
+
+def migrated_table(spark: SparkSession, root: str, step: Migration, schema: str) -> DataFrame:
+    """The current rows of a migrated dataset below ``root``, in the order of its declared columns."""
+    target, declared = f"{root}/{step.dataset}", T.StructType.fromDDL(schema)
+    table = read_target(spark, target, declared) if step.mark else read_latest_version(spark, target, declared)
+    return table.select(*declared.names)
+
+
+def migrate_datasets(spark: SparkSession, steps: Sequence[Migration], read: Callable[[str], DataFrame], root: str,
+                     schemas: Mapping[str, str]) -> DataFrame:
+    """Load every dataset into its table below ``root`` and count both sides.
+
+    A dataset that fails keeps the table it had and does not hold up the others.
+    Returns one row for each: dataset, load_mode, source_rows, target_rows,
+    match, status and last_mark; a count that cannot be taken is NULL.
+    """
+    outcomes = []
+    for step in steps:
+        loaded, mark, target = True, None, f"{root}/{step.dataset}"
+        try:
+            if step.mark:
+                incremental_load(read(step.dataset), target, step.mark, partition_by=step.partition_by)
+            else:
+                replace_table(read(step.dataset), target)
+        except (*_JOB_FAILURES, RuntimeError) as error:
+            loaded = False
+            logger.warning("%s was not loaded: %s", step.dataset, error)
+        if step.mark:
+            mark = mark_table(spark, target, T.StructType.fromDDL(schemas[step.dataset])[step.mark].dataType).first()[0]
+        source = _rows(lambda: read(step.dataset))
+        # A table that was never loaded has no count.
+        stored = None if read_state(spark, target).isEmpty() else _rows(
+            lambda: migrated_table(spark, root, step, schemas[step.dataset]))
+        outcomes.append((step.dataset, "append" if step.mark else "overwrite", source, stored,
+                         loaded and source is not None and source == stored, mark))
+    return spark.createDataFrame(outcomes, "dataset string, load_mode string, source_rows bigint, target_rows bigint, "
+                                 "match boolean, last_mark timestamp").withColumn(
+        "status", F.when(F.col("match"), "info").otherwise("error")).select(
+        "dataset", "load_mode", "source_rows", "target_rows", "match", "status", "last_mark")
+
+
 def _rows(df: Callable[[], DataFrame]) -> int | None:
     """The number of rows; None when they cannot be counted."""
     try:
         return df().count()
-    except PySparkException:
+    except _JOB_FAILURES:
         return None
 
 
