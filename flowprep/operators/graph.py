@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowprep.operators.windows import number_rows
@@ -118,41 +118,68 @@ def dependency_layers(nodes: DataFrame, edges: DataFrame, node_col: str = "node"
     return spark.read.schema(free.schema).parquet(f"{run}/*").withColumnRenamed("node", node_col)
 
 
+def _sum_before(df: DataFrame, group: str, position: str, value: str, out: str, bits: int = 12) -> DataFrame:
+    """Add the sum of ``value`` over the rows of the same group (NULL is one) at smaller positions.
+
+    Positions are summed in chunks first, so a large group takes many tasks.
+    """
+    rows = df.withColumn("__chunk", F.shiftright(position, bits))
+    before = Window.partitionBy(group).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = rows.groupBy(group, "__chunk").agg(F.sum(value).alias("__sum")).select(
+        F.col(group).alias("__group"), F.col("__chunk").alias("__of"), F.coalesce(F.sum("__sum").over(before), F.lit(0)).alias("__before"))
+    inside = Window.partitionBy(group, "__chunk").orderBy(position)
+    rows = rows.withColumn("__inside", F.sum(value).over(inside) - F.col(value))
+    return rows.join(chunks, F.col(group).eqNullSafe(F.col("__group")) & (F.col("__chunk") == F.col("__of"))).select(
+        *df.columns, (F.col("__before") + F.col("__inside")).alias(out))
+
+
 def hierarchy(df: DataFrame, id_col: str, parent_col: str, label_col: str,
               order_cols: Sequence[str] | None = None) -> DataFrame:
     """CONNECT BY from the roots (NULL parent): depth (root 1), the label path from
     the root, the root's label, a leaf flag and ``path_order``, the row's place in
     a depth-first walk that visits siblings in ``order_cols`` order.
 
-    Depth is unbounded.  A walk that comes back to an id of its own path would
-    never end, and raises.
+    Each row points to an ancestor, twice as far up after every round, so the
+    number of rounds is the logarithm of the depth.  The rows below a row are
+    counted on the way.  A row's place is its parent's, plus the rows below the
+    siblings before it.
+
+    Rows that lead to no root are left out.  Where an id is listed twice, a walk
+    from a root could come back to its own path and never end, so that raises.
     """
-    spark = df.sparkSession
     order_cols = list(order_cols or [label_col, id_col])
-    base = df.withColumn("__key", F.struct(*[F.col(c) for c in order_cols]))
-    run, depth = new_run_dir(spark, "hierarchy"), 1
-    level = save_table(base.filter(F.col(parent_col).isNull()).select(
-        "*", F.lit(1).alias("depth"), F.array(F.col(label_col)).alias("__path"),
-        F.array(F.col("__key")).alias("__sort"), F.col(label_col).alias("__top"),
-        F.array(F.col(id_col)).alias("__ids"), F.lit(False).alias("__again")), f"{run}/level-1")
-    while not level.isEmpty():
-        if not level.filter("__again").isEmpty():
-            raise RuntimeError("hierarchy: a walk from a root comes back to its own path; the data has a cycle")
-        depth += 1
-        parents = level.select(F.col(id_col).alias("__pid"), F.col("__path").alias("__ppath"),
-                               F.col("__sort").alias("__psort"), F.col("__top").alias("__ptop"),
-                               F.col("__ids").alias("__pids"))
-        children = base.join(parents, F.col(parent_col) == F.col("__pid"))
-        level = save_table(children.select(
-            *[F.col(c) for c in base.columns], F.lit(depth).alias("depth"),
-            F.concat(F.col("__ppath"), F.array(F.col(label_col))).alias("__path"),
-            F.concat(F.col("__psort"), F.array(F.col("__key"))).alias("__sort"),
-            F.col("__ptop").alias("__top"), F.concat(F.col("__pids"), F.array(F.col(id_col))).alias("__ids"),
-            F.array_contains("__pids", F.col(id_col)).alias("__again")), f"{run}/level-{depth}")
-    walked = spark.read.schema(level.schema).parquet(f"{run}/*").drop("__ids", "__again")
-    parents_ids = df.select(F.col(parent_col).alias("__m")).filter(F.col("__m").isNotNull()).distinct()
-    walked = walked.join(parents_ids, F.col(id_col) == F.col("__m"), "left").withColumn(
-        "is_leaf", F.when(F.col("__m").isNull(), 1).otherwise(0)).drop("__m")
-    walked = walked.withColumn("hierarchy_path", F.concat(F.lit("/"), F.concat_ws("/", F.col("__path"))))
-    numbered = number_rows(walked, [F.col("__sort").asc()], out="path_order")
-    return numbered.withColumnRenamed("__top", "top_manager").drop("__key", "__path", "__sort")
+    # Rounds are stored as tables: a checkpoint keeps its plan's estimated size, which joins with itself would square.
+    run, rounds = new_run_dir(df.sparkSession, "hierarchy"), 0
+    base = save_table(df.select(F.col(id_col).alias("id"), F.col(parent_col).alias("parent"), F.col(label_col).alias("label"),
+                                F.struct(*order_cols).alias("order")).filter("id is not null"), f"{run}/rows")
+    if not base.groupBy("id").count().filter("count > 1").isEmpty():
+        raise RuntimeError("hierarchy: an id is listed twice, so a walk from a root can come back to its own path")
+
+    climb = base.select("id", F.col("parent").alias("up"), F.lit(1).cast("long").alias("below"), F.array("label").alias("path"))
+    while True:
+        above = climb.select(F.col("id").alias("a_id"), F.col("up").alias("a_up"), F.col("path").alias("a_path"))
+        counts = climb.filter("up is not null").groupBy(F.col("up").alias("c_id")).agg(F.sum("below").alias("more"))
+        rounds += 1
+        climb = save_table(climb.join(above, F.col("up") == F.col("a_id"), "left").filter("up is null or a_id is not null").join(
+            counts, F.col("id") == F.col("c_id"), "left").select(
+            "id", F.col("a_up").alias("up"), (F.col("below") + F.coalesce("more", F.lit(0))).alias("below"),
+            F.when(F.col("up").isNull(), F.col("path")).otherwise(F.concat("a_path", "path")).alias("path"),
+            (F.col("up").isNotNull() & F.col("a_up").isNull()).alias("arrived")), f"{run}/climb-{rounds}")
+        if climb.filter("arrived").isEmpty():  # rows further down would have ancestors that arrive now
+            break
+
+    reached = base.join(climb.filter("up is null").select("id", "below", "path"), "id")
+    siblings = number_rows(reached, [F.col("order").asc()], "position", ["parent"])
+    placed = _sum_before(siblings.select("id", "parent", "position", "below"), "parent", "position", "below", "earlier")
+    climb = save_table(placed.select("id", F.col("parent").alias("up"), (F.col("earlier") + 1).alias("place")), f"{run}/places-0")
+    while not climb.filter("up is not null").isEmpty():
+        above = climb.select(F.col("id").alias("a_id"), F.col("up").alias("a_up"), F.col("place").alias("a_place"))
+        climb = save_table(climb.join(above, F.col("up") == F.col("a_id"), "left").select(
+            "id", F.col("a_up").alias("up"), (F.col("place") + F.coalesce("a_place", F.lit(0))).alias("place")), f"{run}/places-{rounds}")
+        rounds += 1
+
+    found = reached.select("id", "below", "path").join(climb.select("id", "place"), "id").select(
+        F.col("id").alias("__id"), F.size("path").alias("depth"), F.col("path")[0].alias("top_manager"),
+        F.when(F.col("below") == 1, 1).otherwise(0).alias("is_leaf"),
+        F.concat(F.lit("/"), F.concat_ws("/", "path")).alias("hierarchy_path"), F.col("place").alias("path_order"))
+    return df.join(found, F.col(id_col) == F.col("__id")).drop("__id")

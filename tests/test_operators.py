@@ -628,3 +628,12 @@ def test_shared_content_of_many_records_is_merged_without_pairs(spark):
     survivors, dropped = matching.keep_latest(rows)
     assert [r.asset_id for r in survivors.collect()] == ["009999"]
     assert dropped.filter("displaced_by <> '009999' and dropped % 20 <> 19").count() == 0
+
+
+def test_hierarchy_of_a_long_chain_and_a_wide_team(spark):
+    # A chain of 2,000, below whose first member stands a team of 10,000 named in reverse order.
+    rows = spark.range(1, 2001).selectExpr("id", "if(id = 1, null, id - 1) as mgr", "concat('n', id) as name").unionByName(
+        spark.range(10_000).selectExpr("id + 5000 as id", "1L as mgr", "concat('a', lpad(9999 - id, 4, '0')) as name"))
+    walked = graph.hierarchy(rows, "id", "mgr", "name")
+    found = {r.id: (r.depth, r.path_order) for r in walked.select("id", "depth", "path_order").collect()}
+    assert found == {1: (1, 1)} | {i: (i, 10_000 + i) for i in range(2, 2001)} | {i + 5000: (2, 10_001 - i) for i in range(10_000)}
