@@ -312,6 +312,20 @@ def split_rows(df: DataFrame, routes: Sequence[tuple[str, Column]], remainder: s
     return df.withColumn(route_column, label)
 
 
+def lateral_join(left: DataFrame, subquery: DataFrame, how: str = "inner") -> DataFrame:
+    """Each left row with the rows that ``subquery`` gives for it (``LATERAL``).
+
+    The subquery names columns of the left row as ``F.col("left.c").outer()``, by
+    the left side's alias where it has a column of that name itself, and may
+    filter, aggregate (in ``select``, not ``agg``) and limit by them.  ``left``
+    keeps rows for which it gives none, with NULLs.  Spark turns it into a join, so left columns should be
+    compared with ``==`` at least once.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("a lateral join is inner or left")
+    return left.lateralJoin(subquery, how=how)
+
+
 def lateral_top_k(left: DataFrame, right: DataFrame, on: str | Sequence[str],
                   order: Sequence[str | Mapping[str, str] | Column], k: int,
                   rank_column: str = "rank") -> DataFrame:

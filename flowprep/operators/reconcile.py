@@ -213,8 +213,8 @@ def dangling_references(child: DataFrame, column: str, parent: DataFrame, key: s
 def drop_dangling(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
     """Child rows whose reference has a parent (NULL references kept)."""
     parents = parent.select(F.col(key).alias("__k")).distinct()
-    ok = child.join(parents, F.col(column) == F.col("__k"), "left_semi")
-    return ok.unionByName(child.filter(F.col(column).isNull()))
+    return child.join(parents, F.col(column) == F.col("__k"), "left").filter(
+        F.col(column).isNull() | F.col("__k").isNotNull()).drop("__k")
 
 
 def key_violations(df: DataFrame, keys: Sequence[str], required: Sequence[str]) -> DataFrame:

@@ -74,18 +74,30 @@ def sales_summary(joined: DataFrame) -> DataFrame:
     return g.withColumn("avg_order_value", F.col("avg_order_value").cast("double"))
 
 
+def regional_sales(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """``sales_summary`` of the customers' joined orders, from one row per customer and category instead of one per order."""
+    amount = F.col("total_amount")
+    bought = orders.filter("customer_id is not null").groupBy("customer_id", "product_category").agg(
+        F.sum(amount).alias("revenue"), F.count(amount).alias("priced"), F.count("order_id").alias("orders"),
+        F.max(amount).alias("largest"), F.min(amount).alias("smallest"))
+    revenue, priced = F.sum("revenue"), F.sum("priced")
+    return customers.select("customer_id", "region").join(bought, "customer_id", "left").groupBy("region", "product_category").agg(
+        revenue.cast("decimal(22,2)").alias("total_revenue"),
+        F.when(priced > 0, revenue.cast("double") / priced).alias("avg_order_value"),
+        F.coalesce(F.sum("orders"), F.lit(0)).alias("order_count"), F.max("largest").alias("max_order"),
+        F.min("smallest").alias("min_order"))
+
+
 def regional_sales_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Group the joined customer orders by region and category and write the summary."""
-    joined = joined_customer_orders(read_dataset(spark, data_dir, "crm_customers"),
-                                    read_dataset(spark, data_dir, "erp_orders"))
-    return save_table(sales_summary(joined), new_run_dir(spark, "regional_sales_summary", out_dir))
+    summary = regional_sales(read_dataset(spark, data_dir, "crm_customers"), read_dataset(spark, data_dir, "erp_orders"))
+    return save_table(summary, new_run_dir(spark, "regional_sales_summary", out_dir))
 
 
 def regional_sales_pivot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Revenue per region with one column per listed category."""
-    joined = joined_customer_orders(read_dataset(spark, data_dir, "crm_customers"),
-                                    read_dataset(spark, data_dir, "erp_orders"))
-    pivoted = recipes.pivot(sales_summary(joined), "product_category", "total_revenue", "SUM",
+    summary = regional_sales(read_dataset(spark, data_dir, "crm_customers"), read_dataset(spark, data_dir, "erp_orders"))
+    pivoted = recipes.pivot(summary, "product_category", "total_revenue", "SUM",
                             PIVOT_CATEGORIES, ["region"])
     return save_table(pivoted, new_run_dir(spark, "regional_sales_pivot", out_dir))
 
@@ -323,6 +335,16 @@ def top_orders_lateral(spark: SparkSession, data_dir: str) -> DataFrame:
     return top.select("customer_id", "order_id", "total_amount", F.col("rank").cast("int"))
 
 
+def orders_over_credit_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers with a credit limit, and how many of their orders exceed it by how much at most."""
+    customers = read_dataset(spark, data_dir, "crm_customers").filter("credit_limit is not null").select(
+        "customer_id", "credit_limit").alias("c")
+    over = read_dataset(spark, data_dir, "erp_orders").alias("o").filter(
+        (F.col("o.customer_id") == F.col("c.customer_id").outer()) & (F.col("o.total_amount") > F.col("c.credit_limit").outer()))
+    return recipes.lateral_join(customers, over.select(
+        F.count("*").alias("orders_over"), F.max("total_amount").alias("largest")), "left")
+
+
 def sort_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders by date descending, amount ascending (NULLs last), id; with positions."""
     orders = read_dataset(spark, data_dir, "erp_orders").select("order_id", "order_date", "total_amount")
@@ -535,6 +557,12 @@ FROM crm_customers c, LATERAL (
     ORDER BY o.total_amount DESC NULLS LAST, o.order_id LIMIT 3) t
 """
 
+ORDERS_OVER_CREDIT_LIMIT_SQL = """
+SELECT c.customer_id, c.credit_limit, COUNT(o.order_id) AS orders_over, MAX(o.total_amount) AS largest
+FROM crm_customers c LEFT JOIN erp_orders o ON o.customer_id = c.customer_id AND o.total_amount > c.credit_limit
+WHERE c.credit_limit IS NOT NULL GROUP BY ALL
+"""
+
 SORT_ORDERS_SQL = """
 SELECT order_id, order_date, total_amount,
        row_number() OVER (ORDER BY order_date DESC, total_amount ASC NULLS LAST, order_id) AS pos

@@ -637,3 +637,14 @@ def test_hierarchy_of_a_long_chain_and_a_wide_team(spark):
     walked = graph.hierarchy(rows, "id", "mgr", "name")
     found = {r.id: (r.depth, r.path_order) for r in walked.select("id", "depth", "path_order").collect()}
     assert found == {1: (1, 1)} | {i: (i, 10_000 + i) for i in range(2, 2001)} | {i + 5000: (2, 10_001 - i) for i in range(10_000)}
+
+
+def test_lateral_join_keeps_or_drops_rows_without_a_match(spark):
+    left = spark.createDataFrame([(1, 5), (2, 5), (3, None)], "id int, least int")
+    right = spark.createDataFrame([(1, 4), (1, 6), (1, 7), (2, 1), (3, 9)], "owner int, n int")
+    found = right.filter((F.col("owner") == F.col("id").outer()) & (F.col("n") > F.col("least").outer()))
+    assert sorted(recipes.lateral_join(left, found).select("id", "n").collect()) == [(1, 6), (1, 7)]
+    kept = recipes.lateral_join(left, found, "left").select("id", "n").collect()
+    assert sorted(kept, key=str) == [(1, 6), (1, 7), (2, None), (3, None)]
+    summed = recipes.lateral_join(left, found.select(F.count("*").alias("k"), F.sum("n").alias("s")), "left")
+    assert sorted(map(tuple, summed.select("id", "k", "s").collect())) == [(1, 2, 13), (2, 0, None), (3, 0, None)]
