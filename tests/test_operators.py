@@ -601,9 +601,9 @@ def test_json_contains_needs_valid_json(spark):
 
 
 def test_pause_of_exactly_the_gap_starts_a_session(spark):
-    events = spark.sql("""select 1L as user_id, id as event_id, timestamp'2026-01-01 10:00:00' + case id when 0 then interval 0 minutes
-                          when 1 then interval '29:59.999999' minute to second else interval '59:59.999999' minute to second end as ts
-                          from range(3)""")
+    begin, gap, tick = dt.datetime(2026, 1, 1, 10), dt.timedelta(minutes=30), dt.timedelta(microseconds=1)
+    times = [begin, begin + gap - tick, begin + 2 * gap - tick]
+    events = spark.createDataFrame([(1, i, t) for i, t in enumerate(times)], "user_id long, event_id long, ts timestamp")
     assert sorted(r.events for r in sessions.sessions_from_events(events).collect()) == [1, 2]
 
 
