@@ -167,6 +167,12 @@ def read_migrated_sessions(spark: SparkSession, target: str, keyed: bool = False
                                    keys=["session_id"] if keyed else None)
 
 
+def compact_sessions_table(spark: SparkSession, target: str) -> DataFrame:
+    """Merge the small files that many loads left in the session target, and read it."""
+    incremental.compact_target(spark, target, SESSION_SCHEMA, "loaded_at")
+    return read_migrated_sessions(spark, target)
+
+
 def migrate_sessions_incremental(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Move the session log to a new target by high-water mark; a second run finds nothing new."""
     target = new_run_dir(spark, "sessions_target", out_dir)

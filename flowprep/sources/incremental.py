@@ -4,7 +4,7 @@ An incremental target is a folder with two parts:
 
     <target>/data/attempt-<id>/   Parquet files of one batch attempt
     <target>/_state/              append-only log, one row per committed batch:
-                                  (old_mark, new_mark, path, rows)
+                                  (old_mark, new_mark, path, rows, merges)
 
 A batch is written to a fresh attempt folder, its row count is verified by
 reading the written files back, and only then is a row appended to the
@@ -14,13 +14,17 @@ next run starts from the same mark and writes the batch again, without
 duplicates and without deleting anything.  Keyed targets resolve "newest
 version per key" when read (merge on read), so each run writes only its own
 batch instead of rewriting the table.
+
+Many small loads leave many small files.  ``compact_target`` writes their rows
+again in few large files and commits those with one row of the log, which also
+names the batches that they stand for.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any, Callable, Mapping, Sequence
 
 from py4j.protocol import Py4JJavaError
@@ -42,8 +46,12 @@ _STATE_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("rows", T.LongType()),
     T.StructField("committed_at", T.TimestampType()),
+    T.StructField("merges", T.ArrayType(T.StringType())),
 ])
 
+#: A file below the first size is small; merged files are aimed at the second.
+SMALL_FILE_BYTES, MERGED_FILE_BYTES = 32 << 20, 128 << 20
+
 
 def incremental_read(df: DataFrame, column: str, last_mark: Any) -> DataFrame:
     """Rows strictly above the mark (every row when there is none).
@@ -98,6 +106,7 @@ class PendingBatch:
     new_mark: str | None
     path: str
     source_rows: int
+    merges: tuple[str, ...] = ()
 
 
 def _to_mark(c: F.Column, dtype: T.DataType) -> F.Column:
@@ -153,8 +162,8 @@ def commit_increment(spark: SparkSession, pending: PendingBatch) -> None:
     if written != pending.source_rows:
         raise RuntimeError(f"batch count mismatch: read {pending.source_rows}, wrote {written}")
     entry = spark.createDataFrame(
-        [(pending.old_mark, pending.new_mark, pending.path, written)],
-        "old_mark string, new_mark string, path string, rows bigint",
+        [(pending.old_mark, pending.new_mark, pending.path, written, list(pending.merges))],
+        "old_mark string, new_mark string, path string, rows bigint, merges array<string>",
     ).withColumn("committed_at", F.current_timestamp())
     entry.coalesce(1).write.mode("append").parquet(_state_path(pending.target))
 
@@ -169,14 +178,70 @@ def incremental_load(source: DataFrame, target: str, column: str, keys: Sequence
     return pending.source_rows
 
 
+def live_batches(spark: SparkSession, target: str) -> DataFrame:
+    """(path, rows) of the committed batches that no later merge stands for."""
+    state = read_state(spark, target)
+    merged = state.select(F.explode("merges").alias("path"))
+    return state.groupBy("path").agg(F.max("rows").alias("rows")).join(merged, "path", "left_anti")
+
+
+def data_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """(file, bytes) of the Parquet files below the folders; their contents are not read."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+    return listed.load(list(paths)).select(F.col("path").alias("file"), F.col("length").alias("bytes"))
+
+
+def compact_target(spark: SparkSession, target: str, schema: T.StructType | str, column: str,
+                   small_bytes: int = SMALL_FILE_BYTES, file_bytes: int = MERGED_FILE_BYTES) -> int:
+    """Merge the batches that hold small files; returns how many batches were merged.
+
+    Afterwards at most one live file is smaller than ``small_bytes``.  Batches
+    of large files stay as they are, so a row is rewritten only until its file
+    is large.  Merged rows are ordered by ``column``, so that filters on the
+    mark still skip files.  Readers see the old batches until the merged one is
+    committed; a run that stops before leaves an ignored folder.  Loads may go
+    on meanwhile, but only one compaction of a target may run at a time.
+    Replaced files stay in place for readers that have begun with them.
+    """
+    batches = dict(live_batches(spark, target).collect())
+    if not batches:
+        return 0
+    attempt = F.regexp_extract("file", "/(attempt-[0-9a-f]+)/(.*)", 1)
+    files = data_files(spark, list(batches)).groupBy(attempt.alias("attempt")).agg(
+        F.sum("bytes").alias("bytes"), F.count_if(F.col("bytes") < small_bytes).alias("small"),
+        F.bool_or(F.regexp_extract("file", "/(attempt-[0-9a-f]+)/(.*)", 2).contains("/")).alias("partitioned")).collect()
+    if any(f["partitioned"] for f in files):
+        raise ValueError(f"{target} is partitioned into folders, which cannot be merged")
+    fragmented = {f["attempt"]: f["bytes"] for f in files if f["small"]}
+    if sum(f["small"] for f in files) <= 1:
+        return 0
+    paths = [p for p in batches if p.rsplit("/", 1)[1] in fragmented]
+    rows = spark.read.schema(schema).parquet(*paths)
+    parts = max(1, sum(fragmented.values()) // file_bytes)
+    while True:
+        # The hash divides rows that share a mark.
+        ordered = rows.repartitionByRange(parts, column, F.xxhash64(*rows.columns)).sortWithinPartitions(column)
+        merged = _write_attempt(ordered, target, None, None)
+        if merged.source_rows != sum(batches[p] for p in paths):
+            raise RuntimeError(f"merged {merged.source_rows} rows of {sum(batches[p] for p in paths)}")
+        written = data_files(spark, [merged.path]).agg(
+            F.sum("bytes"), F.count_if(F.col("bytes") < small_bytes)).first()
+        if parts == 1 or written[1] <= 1:
+            break
+        parts = max(1, min(parts - 1, written[0] // file_bytes))  # rows took less room than in their small files
+    commit_increment(spark, replace(merged, merges=tuple(paths)))
+    return len(paths)
+
+
 def read_target(spark: SparkSession, target: str, schema: T.StructType | str, column: str | None = None,
                 keys: Sequence[str] | None = None, tie_order: Sequence[str] | None = None) -> DataFrame:
     """The committed contents of an incremental target.
 
-    Attempts are de-duplicated by path (a batch committed twice counts once).
+    Attempts are de-duplicated by path (a batch committed twice counts once),
+    and a merged batch takes the place of those that it was made of.
     With ``keys`` the newest row per key wins, as in ``write_increment``.
     """
-    paths = [r[0] for r in read_state(spark, target).select("path").distinct().collect()]
+    paths = [r["path"] for r in live_batches(spark, target).collect()]
     if not paths:
         return spark.createDataFrame([], schema)
     data = spark.read.schema(schema).parquet(*paths)
