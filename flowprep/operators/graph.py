@@ -97,6 +97,51 @@ def impact(edges: DataFrame, seeds: DataFrame, seed_col: str = "seed") -> DataFr
     )
 
 
+def nearest_sources(edges: DataFrame, sources: DataFrame, source_col: str = "source") -> DataFrame:
+    """(node, hops, source): the fewest edges from any source to each node it reaches, itself with 0 included.
+
+    Of several sources at that distance the smallest is named.  All sources
+    walk together, so a node is stored once, however many of them reach it.
+    """
+    spark = edges.sparkSession
+    e = cut_lineage(edges.select(F.col("src").alias("node"), "dst").distinct())
+    run, hops = new_run_dir(spark, "nearest_sources"), 0
+    frontier = save_table(sources.select(F.col(source_col).alias("node"), F.lit(0).alias("hops"),
+                                         F.col(source_col).alias("source")).distinct(), f"{run}/round-0")
+    while not frontier.isEmpty():
+        hops += 1
+        visited = spark.read.schema(frontier.schema).parquet(f"{run}/*")
+        step = frontier.join(e, "node").groupBy(F.col("dst").alias("node")).agg(F.min("source").alias("source"))
+        frontier = save_table(step.join(visited, "node", "left_anti").select("node", F.lit(hops).alias("hops"), "source"),
+                              f"{run}/round-{hops}")
+    return spark.read.schema(frontier.schema).parquet(f"{run}/*")
+
+
+def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """(node, component): the smallest node that each linked node reaches, in either direction.
+
+    Two steps take turns until nothing changes: each node hangs its larger
+    neighbours below its smallest one, then its smaller neighbours.  Rounds grow
+    with the logarithm of a chain's length.  Neighbours are never gathered in
+    one place: the smallest comes from an aggregate and is joined back.  Nodes
+    may be of any type that Spark orders; links with a NULL end are dropped.
+    """
+    state, stars = None, links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).filter(
+        F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("a") != F.col("b"))).distinct()
+    while True:
+        both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        low = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+        larger = cut_lineage(both.filter("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
+        low = larger.groupBy("a").agg(F.min("b").alias("low"))
+        stars = cut_lineage(larger.join(low, "a").select(
+            F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("low").alias("b")).distinct())
+        now = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == state:
+            tops = stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+            return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(tops)
+        state = now
+
+
 def dependency_layers(nodes: DataFrame, edges: DataFrame, node_col: str = "node") -> DataFrame:
     """Peel nodes with no remaining parent, layer by layer from 0; nodes left when
     none is free (on or behind a cycle) share one last layer with ``in_cycle`` true."""

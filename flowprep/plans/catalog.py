@@ -214,6 +214,17 @@ def drift_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return result
 
 
+def breaking_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything that breaking schema changes can reach, with the nearest changed dataset."""
+    now = assets(spark, data_dir)
+    changes = drift.detect_drift(assets(spark, data_dir, BASELINE), now,
+                                 columns(spark, data_dir, BASELINE), columns(spark, data_dir, CURRENT))
+    changed = changes.filter("severity = 'breaking'").select(F.col("asset_id").alias("source")).distinct()
+    hit = graph.nearest_sources(graph.lineage_edges(now), changed)
+    return now.join(hit, F.col("asset_id") == F.col("node")).select(
+        "asset_id", "project", "type", "hops", F.col("source").alias("nearest_change"))
+
+
 # --- DuckDB SQL stating the same results (tables registered as views by name) ---------
 
 _CURRENT_ASSETS = "(SELECT DISTINCT * FROM catalog_assets WHERE snapshot = 'current')"
@@ -509,7 +520,21 @@ UNION ALL SELECT asset_id, 'nullability_changed', 'warning', column_name,
           FROM j WHERE in_b AND in_c AND bn IS DISTINCT FROM cn
 """
 
+BREAKING_CHANGE_IMPACT_SQL = f"""
+WITH RECURSIVE e AS (SELECT DISTINCT src, dst FROM ({LINEAGE_EDGES_SQL})),
+n AS (SELECT COUNT(*) AS k FROM {_CURRENT_ASSETS}),
+s AS (SELECT DISTINCT asset_id FROM ({DRIFT_REPORT_SQL}) WHERE severity = 'breaking'),
+r(source, node, hops) AS (
+    SELECT asset_id, asset_id, 0 FROM s
+    UNION
+    SELECT r.source, e.dst, r.hops + 1 FROM r JOIN e ON e.src = r.node WHERE r.hops < (SELECT k FROM n)),
+b AS (SELECT node, MIN((hops, source)) AS near FROM r GROUP BY node)
+SELECT a.asset_id, a.project, a.type, CAST(near[1] AS INT) AS hops, near[2] AS nearest_change
+FROM b JOIN {_CURRENT_ASSETS} a ON a.asset_id = b.node
+"""
+
 DUCKDB_SQL = {
+    "breaking_change_impact": (breaking_change_impact, BREAKING_CHANGE_IMPACT_SQL),
     "recipe_params_json": (recipe_params_json, RECIPE_PARAMS_JSON_SQL),
     "recipes_matching_fragment": (recipes_matching_fragment, RECIPES_MATCHING_FRAGMENT_SQL),
     "compare_schemas": (compare_schemas, COMPARE_SCHEMAS_SQL),

@@ -3,10 +3,11 @@ CRM table, keyed inserts and updates, new ids, stacking, diffs and matching."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowprep.operators import recipes
+from flowprep.operators.graph import connected_components
 from flowprep.operators.prepare import prepare
 from flowprep.operators.reconcile import diff_rows
 from flowprep.operators.upsert import assert_unique_keys, insert_on_conflict, latest_per_key, merge_upsert, returning_rows
@@ -154,6 +155,49 @@ def customer_record_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return crm.join(imp, "email_norm").select("customer_id", "internal_id", "email_norm")
 
 
+def _customer_number(c: F.Column) -> F.Column:
+    """An id given as digits, with spaces around it or leading zeros at times; NULL for anything else."""
+    return F.when(F.trim(c).rlike(r"\A[0-9]+\z"), F.trim(c).try_cast("bigint"))
+
+
+def resolve_customer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The person behind every customer id and email: records that share one belong together, in any chain."""
+    crm = read_dataset(spark, data_dir, "crm_customers").select(
+        F.col("customer_id").alias("id"), normalised_email(F.col("email")).alias("email"))
+    held = crm.unionByName(_import(spark, data_dir).select(
+        _customer_number(F.col("internal_id")).alias("id"), normalised_email(F.col("eml_addr")).alias("email"))).distinct()
+    # Ids order before emails, so that a person's smallest identifier is an id if there is one.
+    by_id = F.when(F.col("id").isNotNull(), F.struct(F.lit(0).alias("kind"), "id", F.lit("").alias("email")))
+    by_email = F.when(F.col("email").isNotNull(),
+                      F.struct(F.lit(1).alias("kind"), F.lit(0).cast("bigint").alias("id"), F.col("email").alias("email")))
+    links = cut_lineage(held.select(by_id.alias("a"), by_email.alias("b")))
+    persons = connected_components(links)
+    found = links.select(F.explode(F.array("a", "b")).alias("node")).filter("node is not null").distinct()
+    person = F.coalesce("component", "node")
+    return found.join(persons, "node", "left").select(
+        F.when(F.col("node.kind") == 0, "id").otherwise("email").alias("kind"),
+        F.when(F.col("node.kind") == 0, F.col("node.id").cast("string")).otherwise(F.col("node.email")).alias("identifier"),
+        F.when(person["kind"] == 0, person["id"]).alias("person_id"))
+
+
+def customer_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every version of a customer's contact data, from the CRM and then from each import that changed it."""
+    contact = list(CONTACT_UPDATES)
+    crm = read_dataset(spark, data_dir, "crm_customers").select(
+        "customer_id", F.lit(None).cast("string").alias("valid_from"), F.struct(*contact).alias("state"))
+    imported = _import(spark, data_dir).select(
+        _customer_number(F.col("internal_id")).alias("customer_id"), F.col("imported_at").alias("valid_from"),
+        F.struct(*[F.col(source).alias(c) for c, source in CONTACT_UPDATES.items()]).alias("state"))
+    states = crm.unionByName(imported.filter("customer_id is not null").groupBy("customer_id", "valid_from").agg(
+        F.min("state").alias("state")))
+    by_time = Window.partitionBy("customer_id").orderBy(F.col("valid_from").asc_nulls_first())
+    versions = states.withColumn("before", F.lag("state").over(by_time)).filter("not (state <=> before)")
+    until = F.lead("valid_from").over(by_time)
+    return save_table(versions.select(
+        "customer_id", F.row_number().over(by_time).alias("version"), "state.*", "valid_from", until.alias("valid_to"),
+        until.isNull().alias("is_current")), new_run_dir(spark, "customer_history", out_dir))
+
+
 def import_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed diff of CRM contact fields against the latest import record per id."""
     crm = read_dataset(spark, data_dir, "crm_customers").select("customer_id", *CONTACT_UPDATES)
@@ -256,6 +300,37 @@ i AS (SELECT DISTINCT internal_id, lower(regexp_replace(eml_addr, '^\s+|\s+$', '
 SELECT c.customer_id, i.internal_id, c.e AS email_norm FROM c JOIN i ON c.e = i.e WHERE c.e <> ''
 """
 
+_NUMBER_SQL = "CASE WHEN regexp_full_match(trim(internal_id), '[0-9]+') THEN TRY_CAST(trim(internal_id) AS BIGINT) END"
+
+RESOLVE_CUSTOMER_IDENTITIES_SQL = rf"""
+WITH RECURSIVE h AS (
+    SELECT customer_id AS id, nullif(lower(regexp_replace(email, '^\s+|\s+$', '', 'g')), '') AS e FROM crm_customers
+    UNION SELECT {_NUMBER_SQL}, nullif(lower(regexp_replace(eml_addr, '^\s+|\s+$', '', 'g')), '') FROM raw_customer_import),
+near AS (SELECT DISTINCT x.id AS a, y.id AS b FROM h x JOIN h y ON x.e = y.e WHERE x.id IS NOT NULL AND y.id IS NOT NULL),
+r(id, other) AS (SELECT id, id FROM h WHERE id IS NOT NULL UNION SELECT r.id, near.b FROM r JOIN near ON near.a = r.other),
+p AS (SELECT id, MIN(other) AS person_id FROM r GROUP BY id)
+SELECT 'id' AS kind, CAST(id AS VARCHAR) AS identifier, person_id FROM p
+UNION ALL
+SELECT 'email', h.e, MIN(p.person_id) FROM h LEFT JOIN p ON p.id = h.id WHERE h.e IS NOT NULL GROUP BY h.e
+"""
+
+CUSTOMER_HISTORY_SQL = f"""
+WITH i AS (
+    SELECT {_NUMBER_SQL} AS customer_id, imported_at, eml_addr, phone_number, country_code AS cc FROM raw_customer_import),
+s AS (
+    SELECT customer_id, NULL AS t, email, phone, country_code FROM crm_customers
+    UNION ALL
+    SELECT * FROM (SELECT * FROM i WHERE customer_id IS NOT NULL QUALIFY row_number() OVER (
+        PARTITION BY customer_id, imported_at ORDER BY eml_addr NULLS FIRST, phone_number NULLS FIRST, cc NULLS FIRST) = 1)),
+v AS (
+    SELECT * FROM s WINDOW w AS (PARTITION BY customer_id ORDER BY t NULLS FIRST)
+    QUALIFY row_number() OVER w = 1 OR email IS DISTINCT FROM lag(email) OVER w
+        OR phone IS DISTINCT FROM lag(phone) OVER w OR country_code IS DISTINCT FROM lag(country_code) OVER w)
+SELECT customer_id, CAST(row_number() OVER w AS INT) AS version, email, phone, country_code, t AS valid_from,
+       lead(t) OVER w AS valid_to, lead(t) OVER w IS NULL AS is_current
+FROM v WINDOW w AS (PARTITION BY customer_id ORDER BY t NULLS FIRST)
+"""
+
 IMPORT_DIFF_SQL = """
 WITH k AS (SELECT *, TRY_CAST(trim(internal_id) AS BIGINT) AS customer_id FROM raw_customer_import
            WHERE regexp_full_match(trim(internal_id), '[+-]?[0-9]+')),
@@ -287,6 +362,8 @@ WHERE eml_addr IS NOT NULL AND eml_addr <> '' AND phone_number IS NOT NULL AND p
 PREPARE_REMOVE_ROWS_SQL = "SELECT * FROM raw_customer_import WHERE NOT COALESCE(status = 'DELETED', false)"
 
 DUCKDB_SQL = {
+    "resolve_customer_identities": (resolve_customer_identities, RESOLVE_CUSTOMER_IDENTITIES_SQL),
+    "customer_history": (customer_history, CUSTOMER_HISTORY_SQL),
     "clean_customer_import": (clean_customer_import, CLEAN_CUSTOMER_IMPORT_SQL),
     "conform_import_load": (conform_import_load, CONFORM_IMPORT_LOAD_SQL),
     "merge_upsert_customers": (merge_upsert_customers, MERGE_UPSERT_CUSTOMERS_SQL),

@@ -3,12 +3,16 @@ required-field violations, the org-chart hierarchy and the full validation repor
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowprep.operators import graph, reconcile
+from flowprep.operators.profile import profile_columns
 from flowprep.plans import catalog, sales
-from flowprep.sources.datasets import read_dataset
+from flowprep.sources.datasets import DECLARED_SCHEMAS, read_dataset
 from flowprep.storage import new_run_dir, save_table
 
 # Foreign keys of the project: (child table, column, parent table, key).
@@ -32,6 +36,15 @@ def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+#: The datasets that recipes read, without the catalog's own tables.
+RAW_DATASETS = [name for name in DECLARED_SCHEMAS if not name.startswith("catalog_")]
+
+
+def profile_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, distinct values and ranges of every column of the raw datasets."""
+    return reduce(DataFrame.unionByName, [profile_columns(read_dataset(spark, data_dir, name), name) for name in RAW_DATASETS])
+
+
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duplicate (order_id, line_number) keys and missing required fields of the order lines."""
     items = read_dataset(spark, data_dir, "order_items")
@@ -168,7 +181,27 @@ WHERE (order_id IS NULL OR order_id IN (SELECT order_id FROM erp_orders))
   AND (product_id IS NULL OR product_id IN (SELECT product_id FROM products_catalog))
 """
 
+
+
+def _profile_sql(dataset: str) -> str:
+    parts = []
+    for c, kind in re.findall(r"(\w+) ([A-Z]+)", DECLARED_SCHEMAS[dataset]):
+        number = c if kind in ("BIGINT", "INT", "DECIMAL") else "NULL"
+        if kind in ("FLOAT", "DOUBLE"):
+            number = f"CASE WHEN NOT isnan({c}) THEN {c} END"
+        day = c if kind in ("DATE", "TIMESTAMP") else "NULL"
+        blanks = f"COUNT(*) FILTER (trim({c}, ' ') = '')" if kind == "STRING" else "0"
+        parts.append(f"""SELECT '{dataset}' AS dataset, '{c}' AS column_name, COUNT(*) AS rows, COUNT(*) - COUNT({c}) AS nulls,
+            {blanks} AS blanks, COUNT(DISTINCT {c}) AS distinct_values,
+            CAST(MIN({number}) AS DOUBLE) AS min_value, CAST(MAX({number}) AS DOUBLE) AS max_value,
+            CAST(MIN({day}) AS DATE) AS min_date, CAST(MAX({day}) AS DATE) AS max_date FROM {dataset}""")
+    return " UNION ALL ".join(parts)
+
+
+PROFILE_DATASETS_SQL = " UNION ALL ".join(_profile_sql(dataset) for dataset in RAW_DATASETS)
+
 DUCKDB_SQL = {
+    "profile_datasets": (profile_datasets, PROFILE_DATASETS_SQL),
     "order_lines_with_known_parents": (order_lines_with_known_parents, ORDER_LINES_WITH_KNOWN_PARENTS_SQL),
     "dangling_references": (dangling_references, DANGLING_REFERENCES_SQL),
     "key_violations": (key_violations, KEY_VIOLATIONS_SQL),
