@@ -37,6 +37,21 @@ def test_groups_and_keepers_match_brute_force(table, odd_texts):
     assert got[51].keep_id == 52  # of the two longest the smaller id stays
 
 
+def test_rows_without_an_id_stay_only_where_no_other_can(table):
+    got = exact_duplicates(table([(None, "a  b"), (7, "ab"), (None, "c"), (None, "c ")])).collect()
+    assert sorted((r.doc_id or 0, r.keep_id or 0, r.group_size, r.kept) for r in got) == [
+        (0, 0, 2, True), (0, 0, 2, True), (0, 7, 2, False), (7, 7, 2, True)]
+
+
+def test_groups_survive_moves_and_growth():
+    index, want = CuckooIndex(buckets=2), {}
+    for i in range(3000):
+        key = hashlib.sha256(str(i % 1000).encode()).digest()
+        index.insert(key, (1, i % 7, i))
+        want.setdefault(key, []).append((-(i % 7), i))
+    assert dict(index) == {key: (len(rows), -min(rows)[0], min(rows)[1]) for key, rows in want.items()}
+
+
 def test_withdrawn_texts_leave_the_index(table):
     got = {r.doc_id: r for r in exact_duplicates(table([(1, "gone now"), (2, "gonenow"), (3, "here")]),
                                                  table([(9, "gone  now")])).collect()}
