@@ -10,7 +10,8 @@ Texts are read in chunks, all at once.  A chunk maps the state before it to
 the state behind it.  From the first word start inside a chunk this map is
 constant, as no token reaches over a word start, so all chunks begin there in
 parallel.  Composing the maps in order then gives each chunk's entry state,
-with which the stretch before its first word start is read.
+with which the stretch before its first word start is read.  A chunk without
+a word start has a map over the few states that can stand before it.
 """
 
 from __future__ import annotations
@@ -165,19 +166,30 @@ class TokenCounter:
         def read(chunks: np.ndarray, begin: np.ndarray, stop: np.ndarray, entry: np.ndarray) -> np.ndarray:
             return walk(self.transitions, symbols, begin[chunks], stop[chunks], entry, emitted)
 
-        known = first < end
         leave = np.full(len(start), self.root, dtype=np.int64)
-        constant = np.flatnonzero(known)
+        constant = np.flatnonzero(first < end)
         leave[constant] = read(constant, first, end, leave[constant])
+        # Other chunks map each entry state to an exit state.  Maps hold the entries that composing them has
+        # asked for.  Where one is missing, composition goes on from a likely exit, so that all chunks are read at
+        # once: the one that this entry led to elsewhere, as in a repeated character, or else any of the chunk's own.
+        maps: dict[int, dict[int, int]] = {chunk: {} for chunk in np.flatnonzero(first == end).tolist()}
+        elsewhere: dict[int, int] = {}
+        missing = bool(maps)
+        while missing:
+            missing = []
+            for chunk, exits in maps.items():
+                entry = int(leave[chunk - 1])
+                if entry not in exits:
+                    missing.append((chunk, entry))
+                    leave[chunk] = elsewhere.get(entry, next(reversed(exits.values()), self.root))
+                else:
+                    leave[chunk] = exits[entry]
+            if missing:
+                chunks, entries = np.array(missing, dtype=np.int64).T
+                for (chunk, entry), left in zip(missing, read(chunks, start, end, entries).tolist()):
+                    maps[chunk][entry] = elsewhere[entry] = left
         waiting = np.flatnonzero(first > start)
-        while len(waiting):
-            ready = known[waiting - 1]
-            now = waiting[ready]
-            through = read(now, start, first, leave[now - 1])
-            whole = ~known[now]
-            leave[now[whole]] = through[whole]
-            known[now] = True
-            waiting = waiting[~ready]
+        read(waiting, start, first, leave[waiting - 1])
 
 
 def _count(model: bytes) -> Callable:

@@ -1,4 +1,5 @@
 import random
+import time
 import zlib
 
 import numpy as np
@@ -21,6 +22,19 @@ def test_counts_equal_the_library(table, odd_texts):
     assert got == {i: (len((t or "").encode()), len(library.encode(t or ""))) for i, t in enumerate(texts)}
 
 
+def test_long_runs_without_spaces_take_no_longer_than_words():
+    library = sentencepiece.SentencePieceProcessor(model_file=token_counts.default_model())
+    with open(token_counts.default_model(), "rb") as file:
+        counter = token_counts.TokenCounter(file.read())
+    letters = "".join(random.Random(4).choices("etaoin", k=100_000))
+    for text in (letters, "a" * 400_000, "-" * 50_001 + " x " + "=" * 70_001, "abcde" * 60_000):
+        data, offsets = np.frombuffer(text.encode(), np.uint8), np.array([0, len(text)])
+        assert counter.count(data, offsets)[0] == len(library.encode(text))
+        begun = time.process_time()
+        counter.count(data, offsets)
+        assert time.process_time() - begun < 2, text[:9]
+
+
 def test_counts_hold_when_the_automaton_is_grown_anew(monkeypatch):
     with open(token_counts.default_model(), "rb") as file:
         counter = token_counts.TokenCounter(file.read())
