@@ -3,9 +3,8 @@
 Records (one row each, with an id, a source group, a type, a name, a payload
 and an ordered schema) are fingerprinted with SHA-256 over canonical JSON.
 Overlapping pairs are found with equi-joins on the fingerprints and, for
-similar names, a prefix-filtered similarity join over the distinct
-character-set signatures (Bayardo, Ma and Srikant, "Scaling Up All Pairs
-Similarity Search", 2007), so no step compares all records with all others.
+similar names, on pieces of the distinct character sets of which similar ones
+must share one, so no step compares all records with all others.
 Counts per source pair are computed from group sizes rather than from the
 pairs themselves.
 """
@@ -53,29 +52,23 @@ def char_signature(name: Column) -> Column:
 def _similar_signatures(sigs: DataFrame, threshold: float) -> DataFrame:
     """Pairs (type, sig_a <= sig_b, score) of distinct signatures with Jaccard >= threshold.
 
-    Prefix filter: with elements in one global order (rarest first), two sets
-    reaching the threshold share an element among the first
-    ``|s| - ceil(t*|s|) + 1`` of each.
+    Similar sets differ in few characters.  Their alphabet is cut into one
+    piece more than that by hash, so at least one piece has the same characters
+    on both sides: sets are joined on the content of whole pieces.
     The length filter drops pairs whose sizes alone rule the threshold out.
     """
-    s = sigs.withColumn("len", F.size("sig")).filter(F.col("len") > 0)
-    s = s.withColumn("sig_text", F.concat_ws("", "sig"))
-    # Global order: rarest character first, so prefixes hold rare characters and
-    # candidate groups stay small even over a small alphabet.  One row per
-    # distinct character: a table bounded by the alphabet.
-    chars = s.select("type", "sig", F.explode("sig").alias("ch"))
-    freq = chars.groupBy("ch").agg(F.count(F.lit(1)).alias("df"))
-    ranked = (chars.join(F.broadcast(freq), "ch")
-              .groupBy(F.col("type").alias("r_type"), F.col("sig").alias("r_sig"))
-              .agg(F.array_sort(F.collect_list(F.struct("df", "ch"))).alias("ordered")))
-    s = s.join(ranked, F.col("type").eqNullSafe(F.col("r_type")) & (F.col("sig") == F.col("r_sig"))).select(
-        "type", "sig", "sig_text", "len", F.transform("ordered", lambda x: x["ch"]).alias("ordered"))
-    # floor (not ceil) keeps the prefix at least as long as needed despite rounding.
-    prefix_len = F.col("len") - F.floor(F.lit(threshold) * F.col("len")) + 1
-    tokens = s.select("type", "sig", "sig_text", "len",
-                      F.explode(F.slice("ordered", 1, prefix_len.cast("int"))).alias("tok"))
-    a, b = tokens.alias("a"), tokens.alias("b")
-    cand = a.join(b, (F.col("a.type").eqNullSafe(F.col("b.type"))) & (F.col("a.tok") == F.col("b.tok"))
+    size, slack = F.size("sig"), 1 - threshold
+    s = sigs.filter(size > 0).select("type", "sig", size.alias("len"), F.concat_ws("", "sig").alias("sig_text"))
+    # The most characters that may differ, from the smallest and the largest union this set can have with a similar one.
+    fewest = F.floor(F.lit(slack) * F.col("len") + 1e-9).cast("int")
+    most = F.floor(F.lit(slack) * F.floor(F.col("len") / threshold + 1e-9) + 1e-9).cast("int")
+    s = s.withColumn("differing", F.explode(F.sequence(fewest, most))).withColumn(
+        "part", F.explode(F.sequence(F.lit(0), F.col("differing"))))
+    parts = s.withColumn("piece", F.concat_ws("", F.filter(
+        "sig", lambda ch: F.pmod(F.hash(ch), F.col("differing") + 1) == F.col("part"))))
+    a, b = parts.alias("a"), parts.alias("b")
+    cand = a.join(b, F.col("a.type").eqNullSafe(F.col("b.type")) & (F.col("a.differing") == F.col("b.differing"))
+                  & (F.col("a.part") == F.col("b.part")) & (F.col("a.piece") == F.col("b.piece"))
                   & (F.col("a.sig_text") < F.col("b.sig_text"))
                   & (F.least("a.len", "b.len") >= F.lit(threshold) * F.greatest("a.len", "b.len") - F.lit(1e-9)))
     cand = cand.select(F.col("a.type").alias("type"), F.col("a.sig").alias("sig_a"),

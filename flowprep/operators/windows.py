@@ -68,6 +68,21 @@ def number_rows(
     return numbered.select(*keep, pos.alias(out))
 
 
+def group_percentile(df: DataFrame, groups: Sequence[str], column: str, p: float = 0.5, out: str = "percentile") -> DataFrame:
+    """Exact, linearly interpolated percentile of each group's non-NULL values, as a double.
+
+    Values are numbered in order over range partitions, and the two around the
+    wanted position are picked.  No task holds a group's values in memory, and
+    a large group is spread over many tasks.  Groups without values have no row.
+    """
+    ordered = number_rows(df.select(*groups, column).filter(F.col(column).isNotNull()), [column], "__pos", partition_by=groups)
+    at = F.lit(p) * (F.col("__n") - 1) + 1
+    sizes = ordered.groupBy(*groups).agg(F.max("__pos").alias("__n"))
+    around = ordered.join(sizes, list(groups)).filter(F.col("__pos").isin(F.floor(at), F.ceil(at)))
+    low, high = F.min(column).cast("double"), F.max(column).cast("double")
+    return around.groupBy(*groups).agg((low + (high - low) * F.first(at - F.floor(at))).alias(out))
+
+
 def distinct_on(df: DataFrame, keys: Sequence[str], order: Sequence[str | Mapping[str, str] | Column]) -> DataFrame:
     """First row per key in ``order`` (PostgreSQL DISTINCT ON).
 
