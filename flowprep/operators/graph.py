@@ -143,24 +143,35 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
 
 
 def dependency_layers(nodes: DataFrame, edges: DataFrame, node_col: str = "node") -> DataFrame:
-    """Peel nodes with no remaining parent, layer by layer from 0; nodes left when
-    none is free (on or behind a cycle) share one last layer with ``in_cycle`` true."""
+    """Longest-path layer of every node, from 0; nodes on or behind a cycle share
+    one last layer with ``in_cycle`` true.
+
+    A node is free in the round that finishes its last parent.  Each round
+    stores the free nodes and how many parents it finished for which nodes, so
+    every node and edge is written once, however many layers there are.
+    """
     spark = nodes.sparkSession
-    remaining = cut_lineage(nodes.select(F.col(node_col).alias("node")).distinct())
-    e = edges.select("src", "dst").distinct()
-    e = e.join(remaining, F.col("src") == F.col("node"), "left_semi")
-    e = cut_lineage(e.join(remaining, F.col("dst") == F.col("node"), "left_semi"))
+    every = cut_lineage(nodes.select(F.col(node_col).alias("node")).distinct())
+    e = edges.select("src", "dst").distinct().join(every, F.col("src") == F.col("node"), "left_semi")
+    e = cut_lineage(e.join(every, F.col("dst") == F.col("node"), "left_semi"))
+    parents = cut_lineage(e.groupBy(F.col("dst").alias("node")).agg(F.count("*").alias("parents")))
     run, layer = new_run_dir(spark, "dependency_layers"), 0
-    while True:
-        free = save_table(remaining.join(e, F.col("node") == F.col("dst"), "left_anti").select(
-            "node", F.lit(layer).alias("layer"), F.lit(False).alias("in_cycle")), f"{run}/layer-{layer}")
-        if free.isEmpty():
-            break
-        remaining = cut_lineage(remaining.join(free, "node", "left_anti"))
-        e = cut_lineage(e.join(free, F.col("src") == F.col("node"), "left_anti"))
+
+    def store(free: DataFrame, name: str, in_cycle: bool = False) -> DataFrame:
+        return save_table(free.select("node", F.lit(layer).alias("layer"), F.lit(in_cycle).alias("in_cycle")),
+                          f"{run}/layers/{name}")
+
+    free = store(every.join(parents, "node", "left_anti"), "round-0")
+    while not free.isEmpty():
         layer += 1
-    save_table(remaining.select("node", F.lit(layer).alias("layer"), F.lit(True).alias("in_cycle")), f"{run}/cyclic")
-    return spark.read.schema(free.schema).parquet(f"{run}/*").withColumnRenamed("node", node_col)
+        finished = save_table(free.join(e, F.col("node") == F.col("src")).groupBy(F.col("dst").alias("node")).agg(
+            F.count("*").alias("finished")), f"{run}/finished/round-{layer}")
+        so_far = spark.read.schema(finished.schema).parquet(f"{run}/finished/*").join(finished.select("node"), "node", "left_semi")
+        done = so_far.groupBy("node").agg(F.sum("finished").alias("finished")).join(parents, "node").filter("finished = parents")
+        free = store(done, f"round-{layer}")
+    layered = spark.read.schema(free.schema).parquet(f"{run}/layers/*")
+    store(every.join(layered, "node", "left_anti"), "cyclic", in_cycle=True)
+    return spark.read.schema(free.schema).parquet(f"{run}/layers/*").withColumnRenamed("node", node_col)
 
 
 def _sum_before(df: DataFrame, group: str, position: str, value: str, out: str, bits: int = 12) -> DataFrame:
