@@ -319,7 +319,9 @@ def lateral_join(left: DataFrame, subquery: DataFrame, how: str = "inner") -> Da
     the left side's alias where it has a column of that name itself, and may
     filter, aggregate (in ``select``, not ``agg``) and limit by them.  ``left``
     keeps rows for which it gives none, with NULLs.  Spark turns it into a join, so left columns should be
-    compared with ``==`` at least once.
+    compared with ``==`` at least once.  A subquery that aggregates should compare them with ``==`` only:
+    for other comparisons Spark pairs every left value with every row, so there the rows are better
+    taken as they are and aggregated after the join.
     """
     if how not in ("inner", "left"):
         raise ValueError("a lateral join is inner or left")

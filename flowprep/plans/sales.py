@@ -337,12 +337,15 @@ def top_orders_lateral(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_over_credit_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers with a credit limit, and how many of their orders exceed it by how much at most."""
-    customers = read_dataset(spark, data_dir, "crm_customers").filter("credit_limit is not null").select(
-        "customer_id", "credit_limit").alias("c")
+    customers = read_dataset(spark, data_dir, "crm_customers").filter("credit_limit is not null").groupBy(
+        "customer_id", "credit_limit").agg(F.count("*").alias("copies")).alias("c")
     over = read_dataset(spark, data_dir, "erp_orders").alias("o").filter(
         (F.col("o.customer_id") == F.col("c.customer_id").outer()) & (F.col("o.total_amount") > F.col("c.credit_limit").outer()))
-    return recipes.lateral_join(customers, over.select(
-        F.count("*").alias("orders_over"), F.max("total_amount").alias("largest")), "left")
+    # Counted after the join: a subquery that aggregates would compare every credit limit with every order.
+    found = recipes.lateral_join(customers, over.select("total_amount"), "left").groupBy(
+        "customer_id", "credit_limit", "copies").agg(F.count("total_amount").alias("orders_over"),
+                                                     F.max("total_amount").alias("largest"))
+    return found.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies", "copy")
 
 
 def sort_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,11 @@ def test_global_numbering_has_no_single_partition_window(spark, sf):
     assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
 
 
+def test_credit_limits_meet_only_their_customers_orders(spark, sf):
+    plan = _plan(sales.orders_over_credit_limit(spark, sf))
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
 @pytest.mark.parametrize("job", [sales.customer_360, sales.regional_sales_summary, products.product_metrics,
                                  customer_import.import_diff, quality.dangling_references, catalog.overlap_pairs,
                                  sessions.user_activity_streaks, sessions.latest_session_version])
