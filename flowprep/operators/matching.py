@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 _NO_NULL_FIELDS = {"ignoreNullFields": "false"}
 
+#: Records of one key that a task pairs with the others of that key.
+BLOCK_ROWS = 1000
+
 
 def short_hash(text: Column, digits: int = 16) -> Column:
     """First ``digits`` lower-case hex digits of SHA-256 of the UTF-8 text."""
@@ -81,42 +84,56 @@ def _similar_signatures(sigs: DataFrame, threshold: float) -> DataFrame:
     return scored.unionByName(same)
 
 
+def _match_key() -> Column:
+    """What the records of an ``exact`` or ``schema_match`` pair share; NULL for those without content.
+
+    Content includes the schema, so it decides only between records without one.
+    """
+    return F.coalesce(F.concat(F.lit("schema "), "schema_fp"), F.concat(F.lit("content "), "content_fp"))
+
+
+def _meet(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Left (``a``) and right (``b``) rows with equal ``key``, a large key divided over many tasks.
+
+    The left rows of a key are cut into blocks, and each block gets the key's right rows.
+    """
+    blocks = left.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
+    a = left.join(blocks, "key").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks"))).alias("a")
+    b = right.join(blocks, "key").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).alias("b")
+    return a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.block") == F.col("b.block"))
+                  & (F.col("a.grp") != F.col("b.grp")))
+
+
 def overlap_pairs(records: DataFrame, id_col: str = "asset_id", group_col: str = "project",
                   type_col: str = "type", name_col: str = "name", threshold: float = 0.85) -> DataFrame:
     """Unordered cross-group pairs (a < b) with the first tier that holds:
     ``exact`` (equal content) 1.0, ``schema_match`` (equal schema) 0.9, ``name_match``
     (equal type and character-set Jaccard similarity >= threshold) scored by it.
 
-    ``records`` must carry ``content_fp`` and ``schema_fp`` (see ``fingerprint``).
+    ``records`` must carry ``content_fp`` and ``schema_fp`` (see ``fingerprint``),
+    and each id once.  A pair is made in one place only, with its tier, so pairs
+    are neither shuffled nor compared with each other.
     """
     r = records.select(F.col(id_col).alias("id"), F.col(group_col).alias("grp"), F.col(type_col).alias("type"),
-                       "content_fp", "schema_fp", char_signature(F.col(name_col)).alias("sig"))
-
-    def by_key(key: str, tier: str, score: float, rank: int) -> DataFrame:
-        x = r.filter(F.col(key).isNotNull()).select("id", "grp", key)
-        a, b = x.alias("a"), x.alias("b")
-        j = a.join(b, (F.col(f"a.{key}") == F.col(f"b.{key}")) & (F.col("a.grp") != F.col("b.grp"))
-                   & (F.col("a.id") < F.col("b.id")))
-        return j.select(F.col("a.id").alias("asset_a"), F.col("b.id").alias("asset_b"),
-                        F.lit(rank).alias("rank"), F.lit(tier).alias("tier"), F.lit(score).alias("score"))
-
-    exact = by_key("content_fp", "exact", 1.0, 1)
-    schema = by_key("schema_fp", "schema_match", 0.9, 2)
-
-    sig_pairs = _similar_signatures(r.select("type", "sig").distinct(), threshold)
-    ra = r.select(F.col("id").alias("ida"), F.col("grp").alias("ga"), F.col("type").alias("ta"),
-                  F.col("sig").alias("sa"))
-    rb = r.select(F.col("id").alias("idb"), F.col("grp").alias("gb"), F.col("type").alias("tb"),
-                  F.col("sig").alias("sb"))
-    named = (sig_pairs.join(ra, F.col("type").eqNullSafe(F.col("ta")) & (F.col("sig_a") == F.col("sa")))
-             .join(rb, F.col("type").eqNullSafe(F.col("tb")) & (F.col("sig_b") == F.col("sb")))
-             .filter((F.col("ga") != F.col("gb")) & ((F.col("sig_a") != F.col("sig_b")) | (F.col("ida") < F.col("idb")))))
-    named = named.select(F.least("ida", "idb").alias("asset_a"), F.greatest("ida", "idb").alias("asset_b"),
-                         F.lit(3).alias("rank"), F.lit("name_match").alias("tier"), F.col("score"))
-
-    allp = exact.unionByName(schema).unionByName(named)
-    best = allp.groupBy("asset_a", "asset_b").agg(F.min_by(F.struct("tier", "score"), F.col("rank")).alias("w"))
-    return best.select("asset_a", "asset_b", F.col("w.tier").alias("tier"), F.col("w.score").cast("double").alias("score"))
+                       "content_fp", _match_key().alias("match"), char_signature(F.col(name_col)).alias("sig"))
+
+    keyed = r.filter(F.col("match").isNotNull()).select("id", "grp", "content_fp", F.col("match").alias("key"))
+    exact = F.coalesce(F.col("a.content_fp") == F.col("b.content_fp"), F.lit(False))
+    matched = _meet(keyed, keyed).filter(F.col("a.id") < F.col("b.id")).select(
+        F.col("a.id").alias("asset_a"), F.col("b.id").alias("asset_b"),
+        F.when(exact, "exact").otherwise("schema_match").alias("tier"), F.when(exact, 1.0).otherwise(0.9).alias("score"))
+
+    similar = _similar_signatures(r.select("type", "sig").distinct(), threshold).alias("s")
+    left = r.alias("r").join(similar, F.col("r.type").eqNullSafe(F.col("s.type")) & (F.col("r.sig") == F.col("s.sig_a")))
+    left = left.select("id", "grp", "match", "score", (F.col("sig_a") == F.col("sig_b")).alias("same_sig"),
+                       F.struct("r.type", F.col("sig_b").alias("sig")).alias("key"))
+    right = r.select("id", "grp", "match", F.struct("type", "sig").alias("key"))
+    # Signatures are paired once, but one with itself from both sides.
+    named = _meet(left, right).filter((~F.col("same_sig") | (F.col("a.id") < F.col("b.id")))
+                                      & ~F.coalesce(F.col("a.match") == F.col("b.match"), F.lit(False)))
+    return matched.unionByName(named.select(
+        F.least("a.id", "b.id").alias("asset_a"), F.greatest("a.id", "b.id").alias("asset_b"),
+        F.lit("name_match").alias("tier"), F.col("score").cast("double").alias("score")))
 
 
 def _cross_group_pairs(records: DataFrame, keys: Sequence[str], group_col: str) -> DataFrame:

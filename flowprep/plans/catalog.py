@@ -120,9 +120,14 @@ def fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     return records(spark, data_dir).select("asset_id", "content_fp", "schema_fp")
 
 
+def _compared_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What overlaps are found by, stored once because they read it several times."""
+    return cut_lineage(records(spark, data_dir).select("asset_id", "project", "name", "type", "content_fp", "schema_fp"))
+
+
 def overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-project asset pairs overlapping exactly, by schema or by similar name."""
-    return matching.overlap_pairs(records(spark, data_dir))
+    return matching.overlap_pairs(_compared_records(spark, data_dir))
 
 
 def overlap_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,6 +46,11 @@ def test_credit_limits_meet_only_their_customers_orders(spark, sf):
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
+def test_overlapping_pairs_are_not_shuffled(spark, sf):
+    plan = _plan(catalog.overlap_pairs(spark, sf))
+    assert 0 <= plan.find("Union") < plan.find("Exchange")
+
+
 @pytest.mark.parametrize("job", [sales.customer_360, sales.regional_sales_summary, products.product_metrics,
                                  customer_import.import_diff, quality.dangling_references, catalog.overlap_pairs,
                                  sessions.user_activity_streaks, sessions.latest_session_version])
