@@ -13,13 +13,15 @@ from __future__ import annotations
 
 from typing import Callable, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _NO_NULL_FIELDS = {"ignoreNullFields": "false"}
 
-#: Records of one key that a task pairs with the others of that key.
-BLOCK_ROWS = 1000
+#: Records of one key that a task pairs with the others of that key, and groups along a side of a square of the summary.
+BLOCK_ROWS, SQUARE_GROUPS = 1000, 500
 
 
 def short_hash(text: Column, digits: int = 16) -> Column:
@@ -156,23 +158,45 @@ def _cross_group_pairs(records: DataFrame, keys: Sequence[str], group_col: str)
     return a.join(b, cond).groupBy("project_a", "project_b").agg(F.sum(F.col("na") * F.col("nb")).alias("pairs"))
 
 
+def _square(sizes: pd.DataFrame) -> pd.DataFrame:
+    """For each group of the rows and each of the columns: the pairs of records with equal keys, from (grp, key, n)."""
+    rows, columns = sizes[sizes["is_row"]], sizes[~sizes["is_row"]]
+    row_of, row_groups = pd.factorize(rows["grp"], use_na_sentinel=False)
+    column_of, column_groups = pd.factorize(columns["grp"], use_na_sentinel=False)
+    row_n, column_n = rows["n"].to_numpy(), columns["n"].to_numpy()
+    cells = np.zeros((len(row_groups), len(column_groups)), dtype="int64")
+    places = columns.groupby("key").indices
+    for key, at in rows.groupby("key").indices.items():
+        if key in places:
+            to = places[key]
+            cells[np.ix_(row_of[at], column_of[to])] += np.outer(row_n[at], column_n[to])
+    same = column_groups.get_indexer(row_groups)
+    cells[np.flatnonzero(same >= 0), same[same >= 0]] = 0
+    return pd.DataFrame({"project_a": np.repeat(row_groups.to_numpy(), len(column_groups)),
+                         "project_b": np.tile(column_groups.to_numpy(), len(row_groups)), "pairs": cells.ravel()})
+
+
 def overlap_summary(records: DataFrame, group_col: str = "project") -> DataFrame:
     """Symmetric group-by-group counts of exact or schema_match pairs (name matches excluded).
 
-    exact-or-schema pairs = pairs with equal content + pairs with equal schema -
-    pairs with both equal (content includes the schema).  Every ordered pair of
-    groups appears, with 0 when none and on the diagonal.
+    Every ordered pair of groups appears, with 0 when none and on the diagonal.
+    The result is a matrix of all groups, computed in squares of some hundred
+    groups a side.  All that a square needs comes to one task, so its cells are
+    summed there and never shuffled.
     """
-    content = _cross_group_pairs(records, ["content_fp"], group_col)
-    schema = _cross_group_pairs(records, ["schema_fp"], group_col)
-    both = _cross_group_pairs(records, ["schema_fp", "content_fp"], group_col).withColumn("pairs", -F.col("pairs"))
-    counts = content.unionByName(schema).unionByName(both).groupBy("project_a", "project_b").agg(
-        F.sum("pairs").alias("pairs"))
-    groups = records.select(F.col(group_col).alias("g")).distinct()
-    # The result has one row per ordered pair of groups, so the grid is built as such.
-    grid = groups.select(F.col("g").alias("project_a")).crossJoin(groups.select(F.col("g").alias("project_b")))
-    out = grid.join(counts, ["project_a", "project_b"], "left")
-    return out.select("project_a", "project_b", F.coalesce(F.col("pairs"), F.lit(0)).cast("bigint").alias("pairs"))
+    keyed = records.select(F.col(group_col).alias("grp"), _match_key().alias("key"))
+    groups = keyed.select("grp").distinct()
+    # A key of no records, which every group has, makes the cells that are 0.
+    sizes = keyed.filter(F.col("key").isNotNull()).groupBy("grp", "key").agg(F.count(F.lit(1)).alias("n")).unionByName(
+        groups.select("grp", F.lit("").alias("key"), F.lit(0).cast("bigint").alias("n")))
+    sides = groups.agg((F.least(F.count(F.lit(1)), F.lit(8)) + F.floor(F.count(F.lit(1)) / SQUARE_GROUPS)).cast("int")
+                       .alias("sides"))  # one row
+    own, other = F.pmod(F.xxhash64("grp"), F.col("sides")).cast("int"), F.sequence(F.lit(0), F.col("sides") - 1)
+    squares = F.concat(
+        F.transform(other, lambda o: F.struct(own.alias("i"), o.alias("j"), F.lit(True).alias("is_row"))),
+        F.transform(other, lambda o: F.struct(o.alias("i"), own.alias("j"), F.lit(False).alias("is_row"))))
+    placed = sizes.crossJoin(F.broadcast(sides)).select("grp", "key", "n", F.inline(squares))
+    return placed.groupBy("i", "j").applyInPandas(_square, "project_a string, project_b string, pairs bigint")
 
 
 def _similar_name_pairs(records: DataFrame, keys: Sequence[str], group_col: str, threshold: float) -> DataFrame:

@@ -132,7 +132,7 @@ def overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overlap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project-by-project counts of exact and schema overlaps."""
-    return matching.overlap_summary(records(spark, data_dir))
+    return matching.overlap_summary(_compared_records(spark, data_dir))
 
 
 def merge_assessment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,6 +51,11 @@ def test_overlapping_pairs_are_not_shuffled(spark, sf):
     assert 0 <= plan.find("Union") < plan.find("Exchange")
 
 
+def test_cells_of_the_overlap_matrix_are_not_shuffled(spark, sf):
+    plan = _plan(catalog.overlap_summary(spark, sf))
+    assert 0 <= plan.find("FlatMapGroupsInPandas") < plan.find("Exchange")
+
+
 @pytest.mark.parametrize("job", [sales.customer_360, sales.regional_sales_summary, products.product_metrics,
                                  customer_import.import_diff, quality.dangling_references, catalog.overlap_pairs,
                                  sessions.user_activity_streaks, sessions.latest_session_version])
