@@ -138,26 +138,6 @@ def overlap_pairs(records: DataFrame, id_col: str = "asset_id", group_col: str =
         F.lit("name_match").alias("tier"), F.col("score").cast("double").alias("score")))
 
 
-def _cross_group_pairs(records: DataFrame, keys: Sequence[str], group_col: str) -> DataFrame:
-    """Per ordered pair of distinct groups: the number of record pairs sharing all ``keys``.
-
-    Computed from per-key group sizes (n_p * n_q), so a large key group costs
-    (groups in it)^2 rows, not (records in it)^2.
-    """
-    x = records
-    for k in keys:
-        x = x.filter(F.col(k).isNotNull())
-    sizes = x.groupBy(*keys, group_col).agg(F.count(F.lit(1)).alias("n"))
-    a = sizes.select(*[F.col(k).alias(f"a_{k}") for k in keys], F.col(group_col).alias("project_a"),
-                     F.col("n").alias("na"))
-    b = sizes.select(*[F.col(k).alias(f"b_{k}") for k in keys], F.col(group_col).alias("project_b"),
-                     F.col("n").alias("nb"))
-    cond = F.col("project_a") != F.col("project_b")
-    for k in keys:
-        cond = cond & (F.col(f"a_{k}") == F.col(f"b_{k}"))
-    return a.join(b, cond).groupBy("project_a", "project_b").agg(F.sum(F.col("na") * F.col("nb")).alias("pairs"))
-
-
 def _square(sizes: pd.DataFrame) -> pd.DataFrame:
     """For each group of the rows and each of the columns: the pairs of records with equal keys, from (grp, key, n)."""
     rows, columns = sizes[sizes["is_row"]], sizes[~sizes["is_row"]]
@@ -199,31 +179,38 @@ def overlap_summary(records: DataFrame, group_col: str = "project") -> DataFrame
     return placed.groupBy("i", "j").applyInPandas(_square, "project_a string, project_b string, pairs bigint")
 
 
-def _similar_name_pairs(records: DataFrame, keys: Sequence[str], group_col: str, threshold: float) -> DataFrame:
-    """One row, pairs: record pairs of different groups that have similar names and share all ``keys``.
+def _count_pairs(records: DataFrame, key: str, group_col: str) -> DataFrame:
+    """One row, pairs: record pairs of different groups with equal ``key``, from the sizes of keys and groups."""
+    sizes = records.filter(F.col(key).isNotNull() & F.col(group_col).isNotNull()).groupBy(key, group_col).agg(
+        F.count(F.lit(1)).alias("n"))
+    each = sizes.groupBy(key).agg((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))).alias("twice"))
+    return each.agg((F.coalesce(F.sum("twice"), F.lit(0)) / 2).alias("pairs"))
+
+
+def _count_name_pairs(records: DataFrame, group_col: str, threshold: float) -> DataFrame:
+    """One row, pairs: record pairs of different groups with similar names that no higher tier holds.
 
-    Counted from the sizes of (keys, type, name signature, group).
+    These are all pairs with similar names, less those within a group, less those
+    with an equal ``match``, plus those with both, which were taken off twice.
+    Each of the four is a sum over products of sizes.
     """
-    x = records.filter(F.col("sig").isNotNull() & (F.size("sig") > 0))
-    for k in keys:
-        x = x.filter(F.col(k).isNotNull())
-    sizes = x.groupBy(*keys, "type", "sig", group_col).agg(F.count(F.lit(1)).alias("n"))
+    none = F.lit(None).cast("string")
+    match, group = F.col("match"), F.col(group_col).cast("string")
+    kinds = [(1, none, none), (-1, none, group), (-1, match, none), (1, match, group)]
+    within = F.array(*[F.struct(F.lit(sign).alias("sign"), m.alias("match"), g.alias("grp")) for sign, m, g in kinds])
+    sizes = records.filter(F.col(group_col).isNotNull()).groupBy("type", "sig", "match", group_col).agg(
+        F.count(F.lit(1)).alias("n")).select("type", "sig", "n", F.explode(
+            F.when(match.isNotNull(), within).otherwise(F.slice(within, 1, 2))).alias("within"))
+    sizes = sizes.groupBy("type", "sig", "within").agg(F.sum("n").alias("n"))
     a, b = sizes.alias("a"), sizes.alias("b")
-    apart = F.col(f"a.{group_col}") != F.col(f"b.{group_col}")
-    same_type = F.col("a.type").eqNullSafe(F.col("b.type"))
-    if keys:
-        shared = same_type
-        for k in keys:
-            shared = shared & (F.col(f"a.{k}") == F.col(f"b.{k}"))
-        alike = F.size(F.array_intersect("a.sig", "b.sig")) / F.size(F.array_union("a.sig", "b.sig")) >= threshold
-        # Each pair of records is met from both sides.
-        return a.join(b, shared & apart & alike).agg((F.sum(F.col("a.n") * F.col("b.n")) / 2).alias("pairs"))
-    names = _similar_signatures(records.select("type", "sig").distinct(), threshold).alias("s")
-    met = names.join(a, F.col("s.type").eqNullSafe(F.col("a.type")) & (F.col("s.sig_a") == F.col("a.sig"))).join(
-        b, F.col("s.type").eqNullSafe(F.col("b.type")) & (F.col("s.sig_b") == F.col("b.sig")) & apart)
+    similar = _similar_signatures(records.select("type", "sig").distinct(), threshold).alias("s")
+    met = similar.join(a, F.col("s.type").eqNullSafe(F.col("a.type")) & (F.col("s.sig_a") == F.col("a.sig"))).join(
+        b, F.col("s.type").eqNullSafe(F.col("b.type")) & (F.col("s.sig_b") == F.col("b.sig"))
+        & (F.col("a.within") == F.col("b.within")))
     # A signature is paired with itself from both sides, with another one once.
-    times = F.when(F.col("s.sig_a") == F.col("s.sig_b"), 0.5).otherwise(1.0)
-    return met.agg(F.sum(F.col("a.n") * F.col("b.n") * times).alias("pairs"))
+    times = F.when(F.col("s.sig_a") == F.col("s.sig_b"), 1).otherwise(2)
+    return met.agg((F.coalesce(F.sum(F.col("a.within.sign") * F.col("a.n") * F.col("b.n") * times), F.lit(0)) / 2)
+                   .alias("pairs"))
 
 
 def merge_assessment(records: DataFrame, group_col: str = "project", threshold: float = 0.85) -> DataFrame:
@@ -233,18 +220,14 @@ def merge_assessment(records: DataFrame, group_col: str = "project", threshold:
     The tiers are those of ``overlap_pairs``, but no pair is listed: counts come
     from group sizes, and pairs that a higher tier holds are taken off again.
     """
-    r = records.withColumn("sig", char_signature(F.col("name")))
-    sets = {"content": ["content_fp"], "schema": ["schema_fp"], "both": ["content_fp", "schema_fp"]}
+    r = records.select(group_col, "type", "content_fp", _match_key().alias("match"),
+                       char_signature(F.col("name")).alias("sig"))
     row = records.agg(F.count(F.lit(1)).alias("records"), F.count_distinct("content_fp").alias("distinct_fingerprints"))
     # All sides of the cross joins are single-row aggregates.
-    for name, keys in sets.items():
-        total = _cross_group_pairs(records, keys, group_col).agg((F.coalesce(F.sum("pairs"), F.lit(0)) / 2).alias(name))
-        row = row.crossJoin(total)
-    for name, keys in [("named", []), *[(f"named_{k}", v) for k, v in sets.items()]]:
-        pairs = _similar_name_pairs(r, keys, group_col, threshold)
-        row = row.crossJoin(pairs.select(F.coalesce("pairs", F.lit(0.0)).alias(name)))
-    exact, schema = F.col("content"), F.col("schema") - F.col("both")
-    named = F.col("named") - F.col("named_content") - F.col("named_schema") + F.col("named_both")
+    for name, pairs in (("exact", _count_pairs(r, "content_fp", group_col)), ("matched", _count_pairs(r, "match", group_col)),
+                        ("named", _count_name_pairs(r, group_col, threshold))):
+        row = row.crossJoin(pairs.withColumnRenamed("pairs", name))
+    exact, schema, named = F.col("exact"), F.col("matched") - F.col("exact"), F.col("named")
     score = F.when(F.col("records") == 0, F.lit(100.0)).otherwise(
         F.greatest(F.lit(0.0), F.lit(100.0) - F.lit(100.0) * (exact + schema + named) / F.col("records")))
     return row.select(F.col("records").cast("bigint"), F.col("distinct_fingerprints").cast("bigint"),

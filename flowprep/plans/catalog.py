@@ -137,7 +137,7 @@ def overlap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct fingerprints, pair counts per tier and an overlap score for merging projects."""
-    return matching.merge_assessment(cut_lineage(records(spark, data_dir)))
+    return matching.merge_assessment(_compared_records(spark, data_dir))
 
 
 def deduplicate_assets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -448,6 +448,37 @@ def test_similar_name_pairs_equal_brute_force(spark):
     assert got == want
 
 
+def test_pairs_matrix_and_counts_agree_over_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(matching, "BLOCK_ROWS", 3)
+    monkeypatch.setattr(matching, "SQUARE_GROUPS", 4)
+    rng = random.Random(11)
+    schemas = [[], [("id", "bigint", False)], [("sku", "string", True)]]
+    recs = [(f"r{i:03d}", f"p{rng.randrange(20)}", rng.choice(["orders", "order", "sales", "Sales_1"]),
+             rng.choice(["dataset", "flow", None]), rng.choice([None, "", "x", "y"]), rng.choice(schemas)) for i in range(150)]
+    fp = matching.fingerprint(spark.createDataFrame(recs, _REC_SCHEMA))
+    want, cells = {}, Counter()
+    for x, y in itertools.combinations(recs, 2):
+        if x[1] == y[1]:
+            continue
+        if x[3:] == y[3:] and (x[5] or x[4]):
+            want[x[0], y[0]] = "exact"
+        elif x[5] and x[5] == y[5]:
+            want[x[0], y[0]] = "schema_match"
+        elif x[3] == y[3] and _jaccard(x[2], y[2]) >= 0.85:
+            want[x[0], y[0]] = "name_match"
+        if want.get((x[0], y[0]), "name_match") != "name_match":
+            cells.update([(x[1], y[1]), (y[1], x[1])])
+    pairs = matching.overlap_pairs(fp).collect()
+    assert len(pairs) == len(want) and {(r.asset_a, r.asset_b): r.tier for r in pairs} == want
+    projects = {r[1] for r in recs}
+    matrix = matching.overlap_summary(fp).collect()
+    assert len(matrix) == len(projects) ** 2
+    assert {(r.project_a, r.project_b): r.pairs for r in matrix} == {k: cells[k] for k in itertools.product(projects, projects)}
+    counts, tiers = matching.merge_assessment(fp).first(), Counter(want.values())
+    assert (counts.exact_pairs, counts.schema_pairs, counts.name_pairs) == (
+        tiers["exact"], tiers["schema_match"], tiers["name_match"])
+
+
 def test_keep_latest_drops_the_earlier_record(spark):
     recs = spark.createDataFrame([("a", dt.datetime(2024, 1, 1)), ("b", dt.datetime(2024, 2, 1)),
                                   ("c", dt.datetime(2024, 3, 1))], "asset_id string, captured_at timestamp")

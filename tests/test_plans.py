@@ -56,6 +56,10 @@ def test_cells_of_the_overlap_matrix_are_not_shuffled(spark, sf):
     assert 0 <= plan.find("FlatMapGroupsInPandas") < plan.find("Exchange")
 
 
+def test_merge_assessment_does_not_pair_projects(spark, sf):
+    assert "NOT (project" not in _plan(catalog.merge_assessment(spark, sf))
+
+
 @pytest.mark.parametrize("job", [sales.customer_360, sales.regional_sales_summary, products.product_metrics,
                                  customer_import.import_diff, quality.dangling_references, catalog.overlap_pairs,
                                  sessions.user_activity_streaks, sessions.latest_session_version])
