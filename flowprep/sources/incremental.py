@@ -106,6 +106,7 @@ class PendingBatch:
     new_mark: str | None
     path: str
     source_rows: int
+    schema: T.StructType
     merges: tuple[str, ...] = ()
 
 
@@ -153,19 +154,22 @@ def _write_attempt(rows: DataFrame, target: str, old: str | None, new: str | Non
     if partition_by:  # few files for each folder, and several tasks for a large one
         rows = rows.hint("rebalance", *partition_by)
     rows.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
-    return PendingBatch(target, old, new, path, counted.get["rows"])
+    return PendingBatch(target, old, new, path, counted.get["rows"], rows.schema)
 
 
 def commit_increment(spark: SparkSession, pending: PendingBatch) -> None:
-    """Verify the written batch's row count, then append it to the state log."""
-    written = spark.read.parquet(pending.path).count()
+    """Verify the written batch's row count, then append it to the state log.
+
+    A small load takes as long as its Spark jobs, so none is spent on inferring
+    the batch's schema or on bringing the log's row to Python workers.
+    """
+    written = spark.read.schema(pending.schema).parquet(pending.path).count()
     if written != pending.source_rows:
         raise RuntimeError(f"batch count mismatch: read {pending.source_rows}, wrote {written}")
-    entry = spark.createDataFrame(
-        [(pending.old_mark, pending.new_mark, pending.path, written, list(pending.merges))],
-        "old_mark string, new_mark string, path string, rows bigint, merges array<string>",
-    ).withColumn("committed_at", F.current_timestamp())
-    entry.coalesce(1).write.mode("append").parquet(_state_path(pending.target))
+    entry = {"old_mark": pending.old_mark, "new_mark": pending.new_mark, "path": pending.path, "rows": written,
+             "committed_at": F.current_timestamp(), "merges": list(pending.merges)}
+    spark.range(0, 1, 1, 1).select(*[F.lit(entry[f.name]).cast(f.dataType).alias(f.name) for f in _STATE_SCHEMA]).write.mode(
+        "append").parquet(_state_path(pending.target))
 
 
 def incremental_load(source: DataFrame, target: str, column: str, keys: Sequence[str] | None = None,

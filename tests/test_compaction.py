@@ -37,6 +37,19 @@ def test_small_loads_become_one_file_and_later_loads_go_on(spark):
     assert ids(spark, target) == list(range(210))
 
 
+def test_committing_a_load_takes_few_spark_jobs(spark):
+    target = new_run_dir(spark, "compaction")
+    pending = incremental.write_increment(spark.range(30).selectExpr("id", "id as mark", "'x' as note"), target, "mark")
+    spark.sparkContext.setJobGroup(target, "commit")
+    try:
+        incremental.commit_increment(spark, pending)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(target)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert ids(spark, target) == list(range(30))
+    assert len(jobs) <= 3, "two to count the batch, one to write the log"
+
+
 def test_a_stop_before_the_commit_changes_nothing(spark, monkeypatch):
     target = new_run_dir(spark, "compaction")
     load(spark, target, 0, 30)

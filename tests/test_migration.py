@@ -25,7 +25,7 @@ def test_second_run_changes_nothing(spark, data_dir, tmp_path):
 def test_one_broken_source_leaves_the_others(spark, data_dir, tmp_path, monkeypatch):
     source, target = f"{tmp_path}/source", f"{tmp_path}/tables"
     monkeypatch.setattr(movement, "MIGRATIONS", [step for step in movement.MIGRATIONS if not step.mark])
-    shutil.copytree(data_dir, source)
+    shutil.copytree(data_dir, source, copy_function=shutil.copyfile)  # the copies can be written, whatever the originals allow
     movement.migrate_project_datasets(spark, source, target)
     kept = incremental.read_latest_version(spark, f"{target}/erp_orders", DECLARED_SCHEMAS["erp_orders"]).count()
     with open(f"{source}/erp_orders.parquet", "wb") as file:
